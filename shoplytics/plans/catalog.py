@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from shoplytics.plans import demographics, profiling, rankings
+from shoplytics.plans import demographics, features, lines, profiling, rankings
 
 JOBS = {
     "hot_items": rankings.hot_items,
@@ -32,6 +32,23 @@ JOBS = {
     "user_info_profile": profiling.user_info_profile,
     "pairs_profile": profiling.pairs_profile,
     "approx_log_profile": profiling.approx_log_profile,
+    "user_merchant_activity": features.user_merchant_activity,
+    "approx_pair_activity": features.approx_pair_activity,
+    "train_features": features.train_features,
+    "test_features": features.test_features,
+    "train_features_zero_fill": features.train_features_zero_fill,
+    "test_features_zero_fill": features.test_features_zero_fill,
+    "label_non_null_counts": features.label_non_null_counts,
+    "feature_correlations_train": features.feature_correlations_train,
+    "class_counts": features.class_counts,
+    "parse_log_lines": lines.parse_log_lines,
+    "quarantine_log_lines": lines.quarantine_log_lines,
+    "item_ranking_from_lines": lines.item_ranking_from_lines,
+    "item_ranking_dedup_from_lines": lines.item_ranking_dedup_from_lines,
+    "merchant_ranking_from_lines": lines.merchant_ranking_from_lines,
+    "merchant_ranking_dedup_from_lines": lines.merchant_ranking_dedup_from_lines,
+    "buyer_shares_from_lines": lines.buyer_shares_from_lines,
+    "buyer_counts_from_lines": lines.buyer_counts_from_lines,
 }
 
 SQL_DIR = Path(__file__).parent / "sql"
