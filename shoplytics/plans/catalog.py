@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from shoplytics.plans import demographics, features, lines, profiling, rankings
+from shoplytics.plans import demographics, features, lines, profiling, rankings, rebalance
 
 JOBS = {
     "hot_items": rankings.hot_items,
@@ -49,6 +49,12 @@ JOBS = {
     "merchant_ranking_dedup_from_lines": lines.merchant_ranking_dedup_from_lines,
     "buyer_shares_from_lines": lines.buyer_shares_from_lines,
     "buyer_counts_from_lines": lines.buyer_counts_from_lines,
+    "undersample_train": rebalance.undersample_train,
+    "minority_neighbours": rebalance.minority_neighbours,
+    "smote_oversample": rebalance.smote_oversample,
+    "borderline_smote_oversample": rebalance.borderline_smote_oversample,
+    "svm_smote_oversample": rebalance.svm_smote_oversample,
+    "feature_correlations_oversampled": rebalance.feature_correlations_oversampled,
 }
 
 SQL_DIR = Path(__file__).parent / "sql"
