@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from shoplytics.plans import demographics, features, lines, profiling, rankings, rebalance
+from shoplytics.plans import demographics, features, lines, models, profiling, rankings, rebalance
 
 JOBS = {
     "hot_items": rankings.hot_items,
@@ -55,6 +55,13 @@ JOBS = {
     "borderline_smote_oversample": rebalance.borderline_smote_oversample,
     "svm_smote_oversample": rebalance.svm_smote_oversample,
     "feature_correlations_oversampled": rebalance.feature_correlations_oversampled,
+    "rf_undersampled_predictions": models.rf_undersampled_predictions,
+    "lr_undersampled_predictions": models.lr_undersampled_predictions,
+    "svm_undersampled_predictions": models.svm_undersampled_predictions,
+    "rf_oversampled_predictions": models.rf_oversampled_predictions,
+    "gbt_oversampled_predictions": models.gbt_oversampled_predictions,
+    "repeat_buyer_run": models.repeat_buyer_run,
+    "score_test_pairs_upsert": models.score_test_pairs_upsert,
 }
 
 SQL_DIR = Path(__file__).parent / "sql"
