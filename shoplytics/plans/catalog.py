@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from shoplytics.plans import demographics, features, lines, models, profiling, rankings, rebalance
+from shoplytics.plans import (demographics, features, lines, models, profiling, rankings, rebalance,
+                              streaming)
 
 JOBS = {
     "hot_items": rankings.hot_items,
@@ -62,6 +63,13 @@ JOBS = {
     "gbt_oversampled_predictions": models.gbt_oversampled_predictions,
     "repeat_buyer_run": models.repeat_buyer_run,
     "score_test_pairs_upsert": models.score_test_pairs_upsert,
+    "streaming_hot_items": streaming.streaming_hot_items,
+    "streaming_young_merchants": streaming.streaming_young_merchants,
+    "streaming_pair_activity": streaming.streaming_pair_activity,
+    "streaming_log_ingest": streaming.streaming_log_ingest,
+    "streaming_daily_action_counts": streaming.streaming_daily_action_counts,
+    "streaming_buyer_gender_share": streaming.streaming_buyer_gender_share,
+    "streaming_hot_items_late_drop": streaming.streaming_hot_items_late_drop,
 }
 
 SQL_DIR = Path(__file__).parent / "sql"

@@ -62,6 +62,14 @@ class VersionedTable:
         row = commits.agg(F.max("version").alias("v")).first()
         return None if row is None or row.v is None else int(row.v)
 
+    def read_before(self, version: int) -> DataFrame | None:
+        """The latest committed version older than ``version``, or None."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        row = commits.where(F.col("version") < version).agg(F.max("version").alias("v")).first()
+        return None if row is None or row.v is None else self.read(int(row.v))
+
     def read(self, version: int | None = None) -> DataFrame:
         version = self.current_version() if version is None else version
         if version is None:
