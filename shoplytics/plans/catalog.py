@@ -17,6 +17,8 @@ JOBS = {
     "first_actions": rankings.first_actions,
     "log_preview": rankings.log_preview,
     "dedup_log_replays": rankings.dedup_log_replays,
+    "approx_hot_items": rankings.approx_hot_items,
+    "approx_distinct_buyers_per_merchant": rankings.approx_distinct_buyers_per_merchant,
     "buyer_gender_share": demographics.buyer_gender_share,
     "buyer_age_share": demographics.buyer_age_share,
     "buyer_gender_counts": demographics.buyer_gender_counts,
@@ -50,6 +52,7 @@ JOBS = {
     "merchant_ranking_dedup_from_lines": lines.merchant_ranking_dedup_from_lines,
     "buyer_shares_from_lines": lines.buyer_shares_from_lines,
     "buyer_counts_from_lines": lines.buyer_counts_from_lines,
+    "load_log_lines": lines.load_log_lines,
     "undersample_train": rebalance.undersample_train,
     "minority_neighbours": rebalance.minority_neighbours,
     "smote_oversample": rebalance.smote_oversample,

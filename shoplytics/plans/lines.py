@@ -77,3 +77,19 @@ def buyer_counts_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale-day buyers per gender and per raw age code from CSV-parsed raw text."""
     return LN.buyer_counts_from_lines(read_table(spark, data_dir, "log_lines"),
                                       read_table(spark, data_dir, "user_info"))
+
+
+def load_log_lines(spark: SparkSession, data_dir: str, load_dir: str | None = None) -> DataFrame:
+    """Load raw deliveries into the action log once; returns the log after the load.
+
+    Parsed rows and quarantined lines are written under ``load_dir`` (see
+    ``DeliveryLoader``); running again with the same ``load_dir`` loads only
+    deliveries not yet recorded.
+    """
+    from shoplytics.sources.loader import DeliveryLoader
+
+    loader = DeliveryLoader(spark, load_dir or work_dir(spark, "log-loads"))
+    loader.load(read_table(spark, data_dir, "log_lines"))
+    log = read_table(spark, data_dir, "user_log")
+    loaded = loader.loaded_rows()
+    return log if loaded is None else log.unionByName(loaded)

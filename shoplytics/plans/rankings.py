@@ -66,3 +66,17 @@ def dedup_log_replays(spark: SparkSession, data_dir: str, out_dir: str | None =
     clean = cleaning.dedup_by_key(read_table(spark, data_dir, "user_log"), "log_seq")
     clean.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
+
+
+def approx_hot_items(spark: SparkSession, data_dir: str, day: int = SALE_DAY, k: int = 100,
+                     counters: int = 2000) -> DataFrame:
+    """Estimated top sale-day items from per-task Misra-Gries summaries."""
+    from shoplytics.operators.sketches import approx_hot_items as _approx
+    return _approx(read_table(spark, data_dir, "user_log"), day, k, counters)
+
+
+def approx_distinct_buyers_per_merchant(spark: SparkSession, data_dir: str, day: int = SALE_DAY,
+                                        rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct sale-day buyers of every merchant (HyperLogLog++)."""
+    from shoplytics.operators.sketches import approx_distinct_buyers_per_merchant as _approx
+    return _approx(read_table(spark, data_dir, "user_log"), day, rsd)
