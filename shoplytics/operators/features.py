@@ -31,6 +31,10 @@ def pair_activity(log: DataFrame, approx: bool = False, rsd: float = 0.01) -> Da
         def distinct(c):
             return F.count_distinct(c)
     total = F.count("item_id")
+    extra = []
+    if approx:
+        # Exact non-null counts bound the estimates from above.
+        extra = [F.count(c).alias(f"__n_{c}") for c in ("item_id", "cat_id", "time_stamp")]
     out = (log.where(F.col("seller_id").isNotNull())
               .groupBy("user_id", F.col("seller_id").alias("merchant_id"))
               .agg(total.alias("total_logs"),
@@ -38,11 +42,12 @@ def pair_activity(log: DataFrame, approx: bool = False, rsd: float = 0.01) -> Da
                    distinct("cat_id").alias("categories"),
                    distinct("time_stamp").alias("browse_days"),
                    *[count_when(has_item & (F.col("action_type") == code)).alias(name)
-                     for name, code in ACTION_FEATURES]))
+                     for name, code in ACTION_FEATURES],
+                   *extra))
     if approx:
+        caps = {"unique_item_ids": "item_id", "categories": "cat_id", "browse_days": "time_stamp"}
         out = out.select("user_id", "merchant_id", "total_logs",
-                         *[F.least(F.col(c), F.col("total_logs")).alias(c)
-                           for c in ("unique_item_ids", "categories", "browse_days")],
+                         *[F.least(F.col(c), F.col(f"__n_{v}")).alias(c) for c, v in caps.items()],
                          *[name for name, _ in ACTION_FEATURES])
     return out.select("user_id", "merchant_id",
                       *[F.col(c).cast("bigint").alias(c) for c in COUNT_FEATURES])

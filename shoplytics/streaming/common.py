@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from shoplytics.sources.sinks import VersionedTable
 
 
-def stage_deliveries(df: DataFrame, order_by: str, path: str, files: int = 8) -> str:
+def stage_deliveries(df: DataFrame, order_by: str, path: str, files: int = 8,
+                     append: bool = False) -> str:
     """Write ``df`` as ``files`` Parquet files of consecutive ``order_by`` ranges.
 
     A file stream over ``path`` then replays the table roughly in ``order_by`` order,
-    as deliveries would arrive.
+    as deliveries would arrive.  With ``append`` the files join an existing folder,
+    as a later delivery would.
     """
     (df.repartitionByRange(files, order_by).sortWithinPartitions(order_by)
-       .write.mode("errorifexists").parquet(path))
+       .write.mode("append" if append else "errorifexists").parquet(path))
     return path
 
 

@@ -155,14 +155,19 @@ def hot_items_late_drop(spark: SparkSession, source: str, state_dir: str, day: i
     store (their day's state is evicted too).  Item scores are merged per batch.
     """
     log = read_deliveries(spark, source, USER_LOG, files_per_batch)
-    event = F.to_timestamp(F.make_date(F.lit(year), (F.col("time_stamp") / 100).cast("int"),
-                                       F.col("time_stamp") % 100))
-    rows = (log.where(F.col("time_stamp").isNotNull())
-               .withColumn("event_time", event)
-               .where(F.col("event_time").isNotNull())
+    def as_event_time(mmdd):
+        # NULL for codes that are not a calendar day of ``year``.
+        text = F.concat(F.lit(str(year)), F.lpad(mmdd.cast("string"), 4, "0"))
+        return F.try_to_timestamp(text, F.lit("yyyyMMdd"))
+
+    # The day filter is written on event_time so Spark keeps it above the watermark:
+    # every row, of any day, moves the watermark forward.
+    wanted = F.when(F.col("event_time") == as_event_time(F.lit(day)),
+                    F.col("action_type").isNotNull() & F.col("item_id").isNotNull()
+                    ).otherwise(F.lit(False))
+    rows = (log.withColumn("event_time", as_event_time(F.col("time_stamp")))
                .withWatermark("event_time", f"{allowed_lateness_days} days")
-               .where((F.col("time_stamp") == day) & F.col("action_type").isNotNull()
-                      & F.col("item_id").isNotNull()))
+               .where(wanted))
     scores = rows.groupBy("event_time", "item_id").agg(
         F.sum("action_type").cast("bigint").alias("score"))
     table = VersionedTable(spark, f"{state_dir}/scores")
