@@ -10,6 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Whole-line patterns over a line without its trailing empty fields.
+SEVEN_FIELDS = r"^[^,]*(,[^,]*){6}$"
+# Valid line shape: digit ids, optional digits, four-digit day, signed action.
+VALID_SHAPE = r"^[0-9]+,[0-9]*,[0-9]*,[0-9]*,[0-9]*,[0-9]{4},[+-]?[0-9]+$"
+# Same shape with digit counts that always fit (ids 64-bit, action 32-bit).
+VALID_SHORT = r"^[0-9]{1,18},[0-9]{0,18},[0-9]{0,18},[0-9]{0,18},[0-9]{0,18},[0-9]{4},[+-]?[0-9]{1,9}$"
+
 DIGITS = r"^[0-9]+$"
 DIGITS_OR_EMPTY = r"^[0-9]*$"
 FOUR_DIGITS = r"^[0-9]{4}$"
@@ -21,9 +28,14 @@ def strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
+def strip_trailing_empty(body: Column) -> Column:
+    """The line without its trailing empty fields."""
+    return F.regexp_replace(body, r",+\z", "")
+
+
 def split_fields(body: Column) -> Column:
     """Comma-split fields after dropping trailing empty fields."""
-    return F.split(F.regexp_replace(body, r",+\z", ""), ",")
+    return F.split(strip_trailing_empty(body), ",")
 
 
 def is_signed_int(token: Column) -> Column:

@@ -9,7 +9,7 @@ integer action; and values that fit their types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.functions import lines as L
@@ -21,43 +21,57 @@ _F = {name: i for i, name in enumerate(LOG_FIELDS)}
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``body`` (line without the trailing CR), ``fields`` and ``n_fields``."""
+    """Adds ``body`` (line without the trailing CR) and ``stripped`` (without trailing empty fields)."""
     body = L.strip_cr(F.col("line"))
-    parts = L.split_fields(body)
-    return lines.select("*", body.alias("body"), parts.alias("fields"),
-                        F.size(parts).alias("n_fields"))
+    return lines.select("*", body.alias("body"), L.strip_trailing_empty(body).alias("stripped"))
 
 
 def field(name: str):
-    return F.get(F.col("fields"), _F[name])
+    return F.get(F.split(F.col("stripped"), ","), _F[name])
+
+
+def _with_fields(df: DataFrame) -> DataFrame:
+    parts = F.split(F.col("stripped"), ",")
+    return df.select("*", *[F.get(parts, i).alias(f"f_{n}") for i, n in enumerate(LOG_FIELDS)])
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not the header and have exactly seven fields, with named text fields."""
     s = split_lines(lines)
-    s = s.where((F.col("line") != F.lit(LOG_HEADER)) & (F.col("n_fields") == len(LOG_FIELDS)))
-    return s.select("*", *[field(n).alias(f"f_{n}") for n in LOG_FIELDS])
+    s = s.where((F.col("line") != F.lit(LOG_HEADER)) & F.col("stripped").rlike(L.SEVEN_FIELDS))
+    return _with_fields(s)
+
+
+def _fits(parts) -> Column:
+    """Exact range check of a line of valid shape (only needed for very long numbers)."""
+    ok = F.get(parts, 0).try_cast("bigint").isNotNull()
+    for i in range(1, 5):
+        tok = F.get(parts, i)
+        ok = ok & ((tok == "") | tok.try_cast("bigint").isNotNull())
+    return ok & F.get(parts, 6).try_cast("int").isNotNull()
 
 
-def _valid_values():
-    ids_ok = F.col("f_user_id").rlike(L.DIGITS) & F.col("f_user_id").try_cast("bigint").isNotNull()
-    for n in ("item_id", "cat_id", "seller_id", "brand_id"):
-        c = F.col(f"f_{n}")
-        ids_ok = ids_ok & c.rlike(L.DIGITS_OR_EMPTY) & ((c == "") | c.try_cast("bigint").isNotNull())
-    day_ok = F.col("f_time_stamp").rlike(L.FOUR_DIGITS)
-    act = F.col("f_action_type")
-    act_ok = act.rlike(L.SIGNED_INT) & act.try_cast("int").isNotNull()
-    return ids_ok & day_ok & act_ok
+def is_valid_line() -> Column:
+    """True for a data line whose values are all well formed (on ``stripped``)."""
+    stripped = F.col("stripped")
+    return (F.when(stripped.rlike(L.VALID_SHORT), F.lit(True))
+             .when(stripped.rlike(L.VALID_SHAPE), _fits(F.split(stripped, ",")))
+             .otherwise(F.lit(False)))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``kind`` ('header', 'valid', 'rejected') and ``reason`` for rejected lines."""
-    s = split_lines(lines).select("*", *[field(n).alias(f"f_{n}") for n in LOG_FIELDS])
-    reason = (F.when(F.col("line") == F.lit(LOG_HEADER), F.lit(None))
+    """Adds ``kind`` ('header', 'valid', 'rejected') and ``reason`` for rejected lines.
+
+    The common case costs one pattern match per line; per-field range checks run only
+    for lines with very long numbers.
+    """
+    s = split_lines(lines)
+    header = F.col("line") == F.lit(LOG_HEADER)
+    reason = (F.when(header, F.lit(None))
                .when(F.col("body") == "", F.lit("blank"))
-               .when(F.col("n_fields") != len(LOG_FIELDS), F.lit("field_count"))
-               .when(~_valid_values(), F.lit("bad_value")))
-    kind = (F.when(F.col("line") == F.lit(LOG_HEADER), F.lit("header"))
+               .when(~F.col("stripped").rlike(L.SEVEN_FIELDS), F.lit("field_count"))
+               .when(~is_valid_line(), F.lit("bad_value")))
+    kind = (F.when(header, F.lit("header"))
              .when(reason.isNull(), F.lit("valid")).otherwise(F.lit("rejected")))
     return s.select("*", kind.alias("kind"), reason.alias("reason"))
 
@@ -73,8 +87,9 @@ def _typed(prefix: str = "f_"):
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Typed action rows of the valid lines, with log_seq = line_seq, file and line number."""
-    c = classify_lines(lines).where(F.col("kind") == "valid")
-    return c.select(F.col("line_seq").alias("log_seq"), *_typed(), "file_name", "line_no")
+    s = split_lines(lines)
+    valid = s.where((F.col("line") != F.lit(LOG_HEADER)) & is_valid_line())
+    return _with_fields(valid).select(F.col("line_seq").alias("log_seq"), *_typed(), "file_name", "line_no")
 
 
 def quarantine_log_lines(lines: DataFrame) -> DataFrame:
