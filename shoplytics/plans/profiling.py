@@ -15,18 +15,22 @@ def normalized_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users in each of the seven age bands and the unknown band."""
     return P.age_band_distribution(read_table(spark, data_dir, "user_info"))
 
 
 def age_code_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per age code, unknown (0 or NULL) as -1."""
     return P.age_code_distribution(read_table(spark, data_dir, "user_info"))
 
 
 def gender_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per gender code, unknown (2 or NULL) as -1."""
     return P.gender_distribution(read_table(spark, data_dir, "user_info"))
 
 
 def age_gender_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per age code split by gender, every combination shown."""
     return P.age_gender_crosstab(read_table(spark, data_dir, "user_info"))
 
 
@@ -36,14 +40,17 @@ def time_stamp_histogram(spark: SparkSession, data_dir: str, bins: int = 9) -> D
 
 
 def action_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged actions per action code 0-3."""
     return P.action_type_distribution(read_table(spark, data_dir, "user_log"))
 
 
 def user_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, non-null count and row count per column of the action log."""
     return P.profile(read_table(spark, data_dir, "user_log"))
 
 
 def user_info_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, non-null count and row count per column of the profiles."""
     return P.profile(read_table(spark, data_dir, "user_info"))
 
 
