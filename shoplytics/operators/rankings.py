@@ -117,24 +117,38 @@ def daily_hot_items(log: DataFrame, k: int = 100) -> DataFrame:
     return top_k_per_group(scores, "time_stamp", "score", "item_id", k)
 
 
-def item_ranking_comparison(log: DataFrame, day: int = SALE_DAY, k: int = 100) -> DataFrame:
-    """Items in either top k (all actions, first non-click) with both scores and ranks."""
-    full = scored_items(log, day)
-    dedup = first_non_click_scores(log, day)
-    full_top = top_k(full, "score", "item_id", k).select(
+def both_item_scores(log: DataFrame, day: int = SALE_DAY) -> DataFrame:
+    """Per item of a day, ``full_score`` (every action) and ``dedup_score`` (first non-click
+    action per user; NULL when the item has no non-click action), from one scan: per
+    (user, item) the action sum and the first non-click code, then per item the sums."""
+    rows = on_day(log, day).where(F.col("action_type").isNotNull() & F.col("item_id").isNotNull())
+    first_non_click = F.when(F.col("action_type") != CLICK, F.col("log_seq"))
+    per_user = rows.groupBy("user_id", "item_id").agg(
+        F.sum("action_type").alias("full"),
+        F.min_by(F.col("action_type"), first_non_click).alias("dedup"))
+    return per_user.groupBy("item_id").agg(
+        F.sum("full").cast("bigint").alias("full_score"),
+        F.sum("dedup").cast("bigint").alias("dedup_score"))
+
+
+def item_ranking_comparison(log: DataFrame, day: int = SALE_DAY, k: int = 100,
+                            scores: DataFrame | None = None) -> DataFrame:
+    """Items in either top k (all actions, first non-click) with both scores and ranks.
+
+    ``scores`` is ``both_item_scores`` when already computed (for example written to
+    storage once, since it is read three times).
+    """
+    scores = both_item_scores(log, day) if scores is None else scores
+    full_top = top_k(scores, "full_score", "item_id", k).select(
         "item_id", F.col("rank").alias("full_rank"))
-    dedup_top = top_k(dedup, "score", "item_id", k).select(
-        "item_id", F.col("rank").alias("dedup_rank"))
+    dedup_top = top_k(scores.where(F.col("dedup_score").isNotNull()), "dedup_score", "item_id", k)
+    dedup_top = dedup_top.select("item_id", F.col("rank").alias("dedup_rank"))
     # Both lists hold at most k rows, so broadcasting them is bounded by k.
     keys = full_top.join(dedup_top, "item_id", "full_outer")
-    out = (keys.join(F.broadcast(keys.select("item_id")).join(full, "item_id")
-                     .withColumnRenamed("score", "full_score"), "item_id", "left")
-               .join(F.broadcast(keys.select("item_id")).join(dedup, "item_id")
-                     .withColumnRenamed("score", "dedup_score"), "item_id", "left"))
-    return out.select("item_id",
-                      F.coalesce("full_score", F.lit(0)).cast("bigint").alias("full_score"),
-                      F.coalesce("dedup_score", F.lit(0)).cast("bigint").alias("dedup_score"),
-                      "full_rank", "dedup_rank")
+    return (scores.join(F.broadcast(keys), "item_id")
+                  .select("item_id", "full_score",
+                          F.coalesce("dedup_score", F.lit(0)).cast("bigint").alias("dedup_score"),
+                          "full_rank", "dedup_rank"))
 
 
 def first_actions(log: DataFrame) -> DataFrame:

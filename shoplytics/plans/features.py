@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplytics.operators import features as FE
 from shoplytics.operators import profiling as P
 from shoplytics.schemas import FEATURES
-from shoplytics.session import work_dir
+from shoplytics.session import materialize, work_dir
 from shoplytics.sources.sinks import write_csv
 from shoplytics.sources.tables import read_table
 
@@ -38,6 +38,9 @@ def _features(spark, data_dir, table, fill):
     bounds = _pair_bounds(pairs)
     if bounds is None:
         return raw
+    # The fill reads the features twice (per-bucket windows and per-bucket tails), so
+    # they are written once instead of aggregating the log twice.
+    raw = materialize(raw, spark, f"{table}-features-raw")
     return FE.forward_fill(raw, FEATURES, "pair_seq", bounds=bounds)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplytics.operators import cleaning, rankings
 from shoplytics.schemas import SALE_DAY, UNDER_30, UNDER_35
-from shoplytics.session import work_dir
+from shoplytics.session import materialize, work_dir
 from shoplytics.sources.tables import read_table
 
 
@@ -42,8 +42,14 @@ def daily_hot_items(spark: SparkSession, data_dir: str, k: int = 100) -> DataFra
 
 def item_ranking_comparison(spark: SparkSession, data_dir: str, day: int = SALE_DAY,
                             k: int = 100) -> DataFrame:
-    """Both sale-day item rankings side by side."""
-    return rankings.item_ranking_comparison(read_table(spark, data_dir, "user_log"), day, k)
+    """Both sale-day item rankings side by side.
+
+    The per-item scores are written once under the checkpoint folder and read by both
+    rankings and the final join, so the log is scanned once.
+    """
+    log = read_table(spark, data_dir, "user_log")
+    scores = materialize(rankings.both_item_scores(log, day), spark, "item-scores")
+    return rankings.item_ranking_comparison(log, day, k, scores)
 
 
 def first_actions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,3 +85,9 @@ def test_results_do_not_depend_on_partitioning(log, info):
     one = ranking(RK.hot_items_dedup(log.coalesce(1)), "item_id")
     many = ranking(RK.hot_items_dedup(log.repartition(7)), "item_id")
     assert one == many
+
+
+def test_comparison_leaves_click_only_items_out_of_the_dedup_ranking(log):
+    rows = {r.item_id: tuple(r)[1:] for r in RK.item_ranking_comparison(log).collect()}
+    assert rows[25] == (0, 0, 4, None)
+    assert rows[3] == (7, 7, 1, 1) and rows[23] == (7, 4, 2, 2) and rows[24] == (4, 4, 3, 3)
