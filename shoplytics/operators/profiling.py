@@ -100,29 +100,32 @@ def histogram(df: DataFrame, column: str, bins: int = 9) -> DataFrame:
 def profile(df: DataFrame, approx_distinct: bool = False, rsd: float = 0.01) -> DataFrame:
     """Per column: position, name, Spark SQL type, non-null count and the row count.
 
-    Everything comes from one aggregate over the table.  With ``approx_distinct`` a
+    Counts come from one aggregate over the table.  With ``approx_distinct`` a
     HyperLogLog++ estimate of distinct non-null values is added, capped by the
-    non-null count.
+    non-null count: each row is unpivoted into (column, hash of value) pairs and one
+    sketch is kept per column, so no aggregate carries every column's sketch at once.
     """
     cols = df.columns
     aggs = [F.count(F.lit(1)).alias("__rows")]
     aggs += [F.count(F.col(f"`{c}`")).alias(f"n{i}") for i, c in enumerate(cols)]
-    if approx_distinct:
-        aggs += [F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"d{i}")
-                 for i, c in enumerate(cols)]
     row = df.agg(*aggs)
     types = dict(df.dtypes)
-    entries = []
-    for i, c in enumerate(cols):
-        d = f"d{i}" if approx_distinct else "CAST(NULL AS BIGINT)"
-        entries.append(f"{i + 1}, {c!r}, {types[c]!r}, n{i}, {d}")
+    entries = ", ".join(f"{i + 1}, {c!r}, {types[c]!r}, n{i}" for i, c in enumerate(cols))
     out = row.selectExpr(
-        f"stack({len(cols)}, {', '.join(entries)}) as (position, column_name, data_type, non_null, dv)",
-        "__rows")
+        f"stack({len(cols)}, {entries}) as (position, column_name, data_type, non_null)", "__rows")
     res = out.select(F.col("position").cast("int"), "column_name", "data_type",
-                     F.col("non_null").cast("bigint"), F.col("__rows").cast("bigint").alias("rows"),
-                     F.least(F.col("dv"), F.col("non_null")).cast("bigint").alias("distinct_values"))
-    return res if approx_distinct else res.drop("distinct_values")
+                     F.col("non_null").cast("bigint"), F.col("__rows").cast("bigint").alias("rows"))
+    if not approx_distinct:
+        return res
+    pairs = F.array(*[F.struct(F.lit(i + 1).alias("position"),
+                               F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(F.col(f"`{c}`"))).alias("h"))
+                      for i, c in enumerate(cols)])
+    sketches = (df.select(F.inline(pairs))
+                  .groupBy("position").agg(F.approx_count_distinct("h", rsd).alias("dv")))
+    return (res.join(sketches, "position", "left")
+               .select("position", "column_name", "data_type", "non_null", "rows",
+                       F.least(F.coalesce("dv", F.lit(0)), F.col("non_null")).cast("bigint")
+                       .alias("distinct_values")))
 
 
 def non_null_counts(df: DataFrame, columns, by: str = "label") -> DataFrame:
