@@ -65,3 +65,24 @@ def split_by_label(df: DataFrame, label: str = "label", minority: int = 1):
 def dedup_by_key(df: DataFrame, key: str = "log_seq") -> DataFrame:
     """One row per ``key`` value; rows sharing a key are assumed identical copies."""
     return df.dropDuplicates([key])
+
+
+def valid_integers(df: DataFrame, col: str, type_: str = "int") -> DataFrame:
+    """Rows whose text ``col`` is an optionally signed integer, with ``col`` parsed."""
+    from shoplytics.functions.lines import parse_signed_int
+    parsed = parse_signed_int(F.col(col), type_)
+    return df.withColumn(col, parsed).where(F.col(col).isNotNull())
+
+
+def with_profile(df: DataFrame, info: DataFrame, how: str = "inner") -> DataFrame:
+    """Attach profile columns by user_id (inner for actions and buyers, left for pairs)."""
+    return df.join(info, "user_id", how)
+
+
+def in_cohort(log: DataFrame, cohort: DataFrame, key: str = "user_id") -> DataFrame:
+    """Log rows whose ``key`` is one of the cohort's user ids (a semi-join).
+
+    Spark broadcasts the cohort when its measured size is under the broadcast
+    threshold and shuffles both sides otherwise.
+    """
+    return log.join(cohort.select(F.col("user_id").alias(key)), key, "left_semi")

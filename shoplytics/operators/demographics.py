@@ -69,3 +69,25 @@ def ranked_counts(df: DataFrame, count: str, key: str) -> DataFrame:
     """Adds ``rank`` by ``count`` descending then ``key``; for small grouped results."""
     w = Window.orderBy(F.desc(count), F.asc(key))
     return df.select(F.row_number().over(w).cast("int").alias("rank"), key, count)
+
+
+def count_by(df: DataFrame, *cols: str, sort: bool = False) -> DataFrame:
+    """Rows per group of ``cols`` as ``count``; with ``sort``, most frequent first."""
+    out = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("count"))
+    return out.orderBy(F.desc("count"), *cols) if sort else out
+
+
+def share_by(df: DataFrame, col: str) -> DataFrame:
+    """Rows per value of ``col`` with ``total`` and ``share`` (NULL when the total is 0).
+
+    The total is a window over the grouped rows, which are few.
+    """
+    counts = count_by(df, col)
+    total = F.sum("count").over(Window.partitionBy())
+    return counts.select(col, F.col("count"), total.alias("total"),
+                         F.try_divide(F.col("count").cast("double"), total).alias("share"))
+
+
+def class_counts(df: DataFrame, label: str = "label") -> DataFrame:
+    """Rows per class label."""
+    return count_by(df, label)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.operators.cleaning import age_cohort, on_day, with_actions
+from shoplytics.operators.cleaning import age_cohort, in_cohort, on_day, with_actions
 from shoplytics.schemas import CLICK, SALE_DAY, UNDER_30, UNDER_35, USER_LOG_COLUMNS
 
 
@@ -87,8 +87,7 @@ def young_merchants(log: DataFrame, info: DataFrame, day: int = SALE_DAY,
     """
     rows = on_day(log, day).where(F.col("action_type").isNotNull() & F.col("seller_id").isNotNull())
     per_pair = engagement_score(rows, ["user_id", "seller_id"])
-    cohort = age_cohort(info, ages, require_gender=True)
-    young = per_pair.join(cohort, "user_id", "left_semi")
+    young = in_cohort(per_pair, age_cohort(info, ages, require_gender=True))
     scores = young.groupBy("seller_id").agg(F.sum("score").cast("bigint").alias("score"))
     return top_k(scores, "score", "seller_id", k)
 
@@ -101,8 +100,7 @@ def young_merchants_dedup(log: DataFrame, info: DataFrame, ages=UNDER_35, k: int
     ``cohort_key`` is the log column probed against the cohort's user ids.
     """
     rows = log.where(F.col("action_type").isNotNull() & F.col("item_id").isNotNull())
-    cohort = age_cohort(info, ages).withColumnRenamed("user_id", cohort_key)
-    rows = rows.join(cohort, cohort_key, "left_semi")
+    rows = in_cohort(rows, age_cohort(info, ages), cohort_key)
     first = first_per_key(rows.select("user_id", "item_id", "seller_id", "log_seq", "action_type"),
                           ["user_id", "item_id"], columns=["seller_id", "action_type"])
     scores = engagement_score(first.where(F.col("seller_id").isNotNull()), "seller_id")

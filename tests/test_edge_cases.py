@@ -91,3 +91,20 @@ def test_comparison_leaves_click_only_items_out_of_the_dedup_ranking(log):
     rows = {r.item_id: tuple(r)[1:] for r in RK.item_ranking_comparison(log).collect()}
     assert rows[25] == (0, 0, 4, None)
     assert rows[3] == (7, 7, 1, 1) and rows[23] == (7, 4, 2, 2) and rows[24] == (4, 4, 3, 3)
+
+
+def test_generic_counts_and_shares(spark, log, info):
+    from shoplytics.operators import cleaning as C
+    buyers = D.distinct_buyers(log)
+    joined = C.with_profile(buyers, C.known_demographics(info, keep_null_age=True))
+    shares = {r.gender: (r["count"], r.total, r.share) for r in D.share_by(joined, "gender").collect()}
+    assert shares == {0: (3, 5, 0.6), 1: (2, 5, 0.4)}
+    ranked = [tuple(r) for r in D.count_by(log, "seller_id", sort=True).collect()]
+    assert ranked[0] == (100, 8)
+
+
+def test_valid_integers_parses_signed_tokens(spark):
+    from shoplytics.operators.cleaning import valid_integers
+    # Made-up action tokens as they arrive in raw text.
+    df = spark.createDataFrame([("+2",), ("-1",), ("x",), ("+",), ("2.0",), (" 2",), ("3",)], "a string")
+    assert sorted(r.a for r in valid_integers(df, "a").collect()) == [-1, 2, 3]
