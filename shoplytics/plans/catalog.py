@@ -44,6 +44,7 @@ JOBS = {
     "label_non_null_counts": features.label_non_null_counts,
     "feature_correlations_train": features.feature_correlations_train,
     "class_counts": features.class_counts,
+    "merchant_repeat_rates": features.merchant_repeat_rates,
     "parse_log_lines": lines.parse_log_lines,
     "quarantine_log_lines": lines.quarantine_log_lines,
     "item_ranking_from_lines": lines.item_ranking_from_lines,
@@ -66,6 +67,7 @@ JOBS = {
     "gbt_oversampled_predictions": models.gbt_oversampled_predictions,
     "repeat_buyer_run": models.repeat_buyer_run,
     "score_test_pairs_upsert": models.score_test_pairs_upsert,
+    "repeat_buyer_evaluation": models.repeat_buyer_evaluation,
     "streaming_hot_items": streaming.streaming_hot_items,
     "streaming_young_merchants": streaming.streaming_young_merchants,
     "streaming_pair_activity": streaming.streaming_pair_activity,

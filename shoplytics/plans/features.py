@@ -102,3 +102,18 @@ def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                          "'undersampled', 1, n1, 'undersampled', 0, n1, "
                          "'oversampled', 1, n0, 'oversampled', 0, n0) as (stage, label, rows)")
     return out.select("stage", F.col("label").cast("int"), F.col("rows").cast("bigint"))
+
+
+def merchant_repeat_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant of the labelled pairs: pairs, repeat buyers and their share.
+
+    Shows how unevenly repeat buying is spread across merchants, which the pair-level
+    models cannot see directly.
+    """
+    pairs = read_table(spark, data_dir, "train_pairs")
+    out = pairs.groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.count(F.when(F.col("label") == 1, 1)).alias("repeat_buyers"))
+    return out.select("merchant_id", F.col("pairs").cast("bigint"),
+                      F.col("repeat_buyers").cast("bigint"),
+                      (F.col("repeat_buyers") / F.col("pairs")).alias("repeat_rate"))
