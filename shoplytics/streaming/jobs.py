@@ -99,50 +99,80 @@ DISTINCT_FEATURES = (("unique_item_ids", "item_id"), ("categories", "cat_id"),
 PLAIN_COUNTS = ("total_logs", "one_clicks", "shopping_carts", "purchase_times", "favourite_times")
 
 
+class PairActivityTables:
+    """The two per-batch tables of the streaming pair activity, read as one table."""
+
+    def __init__(self, plain: VersionedTable, distinct: VersionedTable):
+        self.plain = plain
+        self.distinct = distinct
+
+    def read(self) -> DataFrame:
+        plain = self.plain.read()
+        try:
+            distinct = self.distinct.read()
+        except FileNotFoundError:
+            return plain.select(*PAIR_KEYS, *[F.lit(0).cast("bigint").alias(n) if n not in PLAIN_COUNTS
+                                              else F.col(n) for n in COUNT_FEATURES])
+        out = plain.join(distinct, list(PAIR_KEYS), "left")
+        return out.select(*PAIR_KEYS, *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n)
+                                        for n in COUNT_FEATURES])
+
+
+def _replace_rows(table: VersionedTable, batch: DataFrame, batch_id: int) -> None:
+    """New version = previous rows not in ``batch`` (by pair) plus ``batch``."""
+    prev = table.read_before(int(batch_id))
+    merged = batch if prev is None else prev.join(batch.select(*PAIR_KEYS), list(PAIR_KEYS),
+                                                  "left_anti").unionByName(batch)
+    table.commit(merged, version=int(batch_id))
+
+
+def _add_counts(table: VersionedTable, delta: DataFrame, batch_id: int, cols) -> None:
+    """New version = previous counts plus ``delta``, per pair."""
+    prev = table.read_before(int(batch_id))
+    merged = delta if prev is None else prev.unionByName(delta)
+    table.commit(merged.groupBy(*PAIR_KEYS).agg(*[F.sum(c).cast("bigint").alias(c) for c in cols]),
+                 version=int(batch_id))
+
+
 def pair_activity(spark: SparkSession, source: str, state_dir: str,
-                  files_per_batch: int = 1) -> VersionedTable:
+                  files_per_batch: int = 1) -> PairActivityTables:
     """Pair activity counts updated after each batch, distinct counts exact.
 
-    The distinct (pair, value) keys seen so far live in key tables with one partition
-    per batch; a batch counts only keys absent from earlier batches, and a replayed
-    batch rewrites its own partition.  The pair table is re-committed per batch.
+    Two streams over the same deliveries, each with its own checkpoint:
+
+    * plain counts are a streaming aggregation per pair (update mode); each batch's
+      changed pairs replace their rows in the ``plain`` table;
+    * distinct counts come from a streaming de-duplication of (pair, kind, value) keys,
+      so Spark's state store remembers every key already seen and a batch only emits
+      first sightings, which are added to the ``distinct`` table.
     """
     log = read_deliveries(spark, source, USER_LOG, files_per_batch)
-    table = VersionedTable(spark, f"{state_dir}/pairs")
-    key_root = f"{state_dir}/keys"
-
-    def _update(batch: DataFrame, batch_id: int) -> None:
-        b = batch.where(F.col("seller_id").isNotNull()).withColumnRenamed("seller_id", "merchant_id")
-        has_item = F.col("item_id").isNotNull()
-        plain = b.groupBy(*PAIR_KEYS).agg(
-            F.count("item_id").alias("total_logs"),
-            *[count_when(has_item & (F.col("action_type") == c)).alias(n)
-              for n, c in (("one_clicks", 0), ("shopping_carts", 1), ("purchase_times", 2),
-                           ("favourite_times", 3))])
-        delta = plain.select(*PAIR_KEYS, *PLAIN_COUNTS,
-                             *[F.lit(0).cast("bigint").alias(n) for n, _ in DISTINCT_FEATURES])
-        for name, col in DISTINCT_FEATURES:
-            keys = b.where(F.col(col).isNotNull()).select(*PAIR_KEYS, F.col(col).alias("value")).distinct()
-            path = f"{key_root}/{name}"
-            try:
-                seen = spark.read.parquet(path).where(F.col("batch") < int(batch_id)).drop("batch")
-                new = keys.join(seen, [*PAIR_KEYS, "value"], "left_anti")
-            except Exception as err:
-                if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                    raise
-                new = keys
-            new.write.mode("overwrite").parquet(f"{path}/batch={int(batch_id)}")
-            added = spark.read.parquet(f"{path}/batch={int(batch_id)}").groupBy(*PAIR_KEYS).agg(
-                F.count(F.lit(1)).alias(name))
-            delta = delta.unionByName(added, allowMissingColumns=True)
-        prev = table.read_before(int(batch_id))
-        merged = delta if prev is None else prev.unionByName(delta, allowMissingColumns=True)
-        out = merged.groupBy(*PAIR_KEYS).agg(*[F.sum(F.coalesce(c, F.lit(0))).cast("bigint").alias(c)
-                                               for c in COUNT_FEATURES])
-        table.commit(out, version=int(batch_id))
-
-    run_to_end(log.writeStream.foreachBatch(_update), f"{state_dir}/checkpoint")
-    return table
+    rows = log.where(F.col("seller_id").isNotNull()).withColumnRenamed("seller_id", "merchant_id")
+    has_item = F.col("item_id").isNotNull()
+    plain = rows.groupBy(*PAIR_KEYS).agg(
+        F.count("item_id").cast("bigint").alias("total_logs"),
+        *[count_when(has_item & (F.col("action_type") == c)).cast("bigint").alias(n)
+          for n, c in (("one_clicks", 0), ("shopping_carts", 1), ("purchase_times", 2),
+                       ("favourite_times", 3))])
+    plain_table = VersionedTable(spark, f"{state_dir}/plain")
+    run_to_end(plain.writeStream.outputMode("update")
+               .foreachBatch(lambda b, i: _replace_rows(plain_table, b, i)),
+               f"{state_dir}/checkpoint-plain")
+
+    kinds = F.array(*[F.struct(F.lit(name).alias("kind"), F.col(col).cast("bigint").alias("value"))
+                      for name, col in DISTINCT_FEATURES])
+    keys = (rows.select(*PAIR_KEYS, F.inline(kinds))
+                .where(F.col("value").isNotNull())
+                .dropDuplicates([*PAIR_KEYS, "kind", "value"]))
+    distinct_table = VersionedTable(spark, f"{state_dir}/distinct")
+    names = [n for n, _ in DISTINCT_FEATURES]
+
+    def add_new_keys(batch: DataFrame, batch_id: int) -> None:
+        delta = batch.groupBy(*PAIR_KEYS).agg(*[count_when(F.col("kind") == n).alias(n) for n in names])
+        _add_counts(distinct_table, delta, batch_id, names)
+
+    run_to_end(keys.writeStream.foreachBatch(add_new_keys), f"{state_dir}/checkpoint-distinct")
+    return PairActivityTables(plain_table, distinct_table)
 
 
 def hot_items_late_drop(spark: SparkSession, source: str, state_dir: str, day: int = SALE_DAY,
