@@ -146,10 +146,10 @@ def merchant_ranking_dedup_from_lines(lines: DataFrame, info: DataFrame, ages=UN
                                       k: int = 100) -> DataFrame:
     """Top k merchant keys over all days, first line per (user text, item text), cohort users."""
     d = _scored_lines(lines, day=None)
-    d = d.join(_cohort_texts(info, ages, False), "f_user_id", "left_semi")
     first = first_per_key(d.select("f_user_id", "f_item_id", "f_seller_id", "line_seq", "act"),
                           ["f_user_id", "f_item_id"], order_by="line_seq",
                           columns=["f_seller_id", "act"])
+    first = first.join(_cohort_texts(info, ages, False), "f_user_id", "left_semi")
     scores = first.groupBy(F.col("f_seller_id").alias("merchant_key")).agg(
         F.sum("act").cast("bigint").alias("score"))
     return top_k(scores, "score", "merchant_key", k)

@@ -100,9 +100,16 @@ def young_merchants_dedup(log: DataFrame, info: DataFrame, ages=UNDER_35, k: int
     ``cohort_key`` is the log column probed against the cohort's user ids.
     """
     rows = log.where(F.col("action_type").isNotNull() & F.col("item_id").isNotNull())
-    rows = in_cohort(rows, age_cohort(info, ages), cohort_key)
-    first = first_per_key(rows.select("user_id", "item_id", "seller_id", "log_seq", "action_type"),
-                          ["user_id", "item_id"], columns=["seller_id", "action_type"])
+    if cohort_key == "user_id":
+        # The cohort is a property of the user, so first actions can be taken before the
+        # semi-join; a very active user then reaches the join as one row per item.
+        first = first_per_key(rows.select("user_id", "item_id", "seller_id", "log_seq", "action_type"),
+                              ["user_id", "item_id"], columns=["seller_id", "action_type"])
+        first = in_cohort(first, age_cohort(info, ages))
+    else:
+        rows = in_cohort(rows, age_cohort(info, ages), cohort_key)
+        first = first_per_key(rows.select("user_id", "item_id", "seller_id", "log_seq", "action_type"),
+                              ["user_id", "item_id"], columns=["seller_id", "action_type"])
     scores = engagement_score(first.where(F.col("seller_id").isNotNull()), "seller_id")
     return top_k(scores, "score", "seller_id", k)
 
