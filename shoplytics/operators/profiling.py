@@ -72,26 +72,30 @@ def action_type_distribution(log: DataFrame) -> DataFrame:
 def histogram(df: DataFrame, column: str, bins: int = 9) -> DataFrame:
     """Equal-width bins from min to max of an integer column; the last bin takes the max.
 
-    Values are first counted per distinct value, so the binning runs on a small table.
-    Bin membership uses exact integer arithmetic.  With min = max, edges run from
+    Values are counted per distinct value first; min and max are two scalars.  Bin
+    membership uses exact integer arithmetic.  With min = max, edges run from
     min - 0.5 to min + 0.5 and every value lands in the middle bin.
     """
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    everything = Window.partitionBy()
     v = F.col(column).cast("bigint")
-    lo, hi = F.min(v).over(everything), F.max(v).over(everything)
-    middle = (bins + 1) // 2
-    bin_ = F.when(lo == hi, F.lit(middle)).otherwise(
-        F.least(F.floor((v - lo) * bins / (hi - lo)).cast("int") + 1, F.lit(bins)))
+    counts = df.where(F.col(column).isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    lo, hi = counts.agg(F.min("v"), F.max("v")).first()
+    spark = df.sparkSession
+    if lo is None:
+        edges = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"),
+                                                F.lit(None).cast("double").alias("lower"),
+                                                F.lit(None).cast("double").alias("upper"))
+        return edges.select("bin", "lower", "upper", F.lit(0).cast("bigint").alias("rows"))
+    if lo == hi:
+        bin_ = F.lit((bins + 1) // 2)
+        start, width = lo - 0.5, 1.0 / bins
+    else:
+        bin_ = F.least(F.floor((F.col("v") - F.lit(lo)) * bins / F.lit(hi - lo)).cast("int") + 1,
+                       F.lit(bins))
+        start, width = float(lo), (hi - lo) / bins
     binned = counts.select(bin_.alias("bin"), "n").groupBy("bin").agg(F.sum("n").alias("rows"))
-    stats = counts.agg(F.min(v).alias("lo"), F.max(v).alias("hi"))
-    width = F.when(F.col("lo") == F.col("hi"), F.lit(1.0 / bins)).otherwise(
-        (F.col("hi") - F.col("lo")).cast("double") / bins)
-    start = F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo").cast("double"))
-    edges = stats.select(F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"),
-                         start.alias("start"), width.alias("w"))
-    edges = edges.select("bin", (F.col("start") + (F.col("bin") - 1) * F.col("w")).alias("lower"),
-                         (F.col("start") + F.col("bin") * F.col("w")).alias("upper"))
+    edges = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    edges = edges.select("bin", (F.lit(start) + (F.col("bin") - 1) * F.lit(width)).alias("lower"),
+                         (F.lit(start) + F.col("bin") * F.lit(width)).alias("upper"))
     return (edges.join(binned, "bin", "left")
                  .select(F.col("bin").cast("int"), "lower", "upper",
                          F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))

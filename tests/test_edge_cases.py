@@ -108,3 +108,14 @@ def test_valid_integers_parses_signed_tokens(spark):
     # Made-up action tokens as they arrive in raw text.
     df = spark.createDataFrame([("+2",), ("-1",), ("x",), ("+",), ("2.0",), (" 2",), ("3",)], "a string")
     assert sorted(r.a for r in valid_integers(df, "a").collect()) == [-1, 2, 3]
+
+
+def test_histogram_edges(spark):
+    from shoplytics.operators.profiling import histogram
+    one = spark.createDataFrame([(1111,), (1111,)], "time_stamp int")
+    rows = histogram(one, "time_stamp").orderBy("bin").collect()
+    assert [r.rows for r in rows] == [0, 0, 0, 0, 2, 0, 0, 0, 0]
+    assert rows[0].lower == 1110.5 and abs(rows[-1].upper - 1111.5) < 1e-9
+    spread = spark.createDataFrame([(v,) for v in (511, 520, 1112, None)], "time_stamp int")
+    counts = [r.rows for r in histogram(spread, "time_stamp").orderBy("bin").collect()]
+    assert counts == [2, 0, 0, 0, 0, 0, 0, 0, 1]
