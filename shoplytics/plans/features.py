@@ -55,9 +55,11 @@ def pair_feature_table(spark: SparkSession, data_dir: str, table: str = "train_p
 
 
 def _write_features(spark, df, out_dir, name):
+    """Compute the table once, write it as headered CSV, and return the stored table."""
     out_dir = out_dir or work_dir(spark, name)
-    write_csv(df, out_dir)
-    return df
+    stored = materialize(df, spark, f"{name}-rows")
+    write_csv(stored, out_dir)
+    return stored
 
 
 def train_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplytics.operators import lines as LN
 from shoplytics.schemas import UNDER_30, UNDER_35
-from shoplytics.session import work_dir
+from shoplytics.session import materialize, work_dir
 from shoplytics.sources.sinks import write_ranking
 from shoplytics.sources.tables import read_table
 
@@ -22,9 +22,11 @@ def quarantine_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ranking_file(spark, ranking, out_dir, name, key, style, overwrite):
+    """Compute the ranking once, write its text file, and return the stored ranking."""
     out_dir = out_dir or work_dir(spark, name)
-    write_ranking(ranking, out_dir, key, style=style, overwrite=overwrite)
-    return spark.read.text(out_dir)
+    stored = materialize(ranking, spark, f"{name}-rows")
+    write_ranking(stored, out_dir, key, style=style, overwrite=overwrite)
+    return stored
 
 
 def item_ranking_from_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -34,16 +36,14 @@ def item_ranking_from_lines(spark: SparkSession, data_dir: str, out_dir: str | N
     An existing ``out_dir`` is never overwritten.  Returns the ranking.
     """
     ranking = LN.item_ranking_from_lines(read_table(spark, data_dir, "log_lines"), k)
-    _ranking_file(spark, ranking, out_dir, "item_ranking", "item_key", "tuple", overwrite=False)
-    return ranking
+    return _ranking_file(spark, ranking, out_dir, "item_ranking", "item_key", "tuple", overwrite=False)
 
 
 def item_ranking_dedup_from_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                   k: int = 100) -> DataFrame:
     """Top sale-day items from raw text, first non-click per user and item; ``key<TAB>score``."""
     ranking = LN.item_ranking_dedup_from_lines(read_table(spark, data_dir, "log_lines"), k)
-    _ranking_file(spark, ranking, out_dir, "item_ranking_dedup", "item_key", "tsv", overwrite=True)
-    return ranking
+    return _ranking_file(spark, ranking, out_dir, "item_ranking_dedup", "item_key", "tsv", overwrite=True)
 
 
 def merchant_ranking_from_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -51,9 +51,8 @@ def merchant_ranking_from_lines(spark: SparkSession, data_dir: str, out_dir: str
     """Top sale-day merchants of users under 30 from raw text; ``(key,score)``, no overwrite."""
     ranking = LN.merchant_ranking_from_lines(read_table(spark, data_dir, "log_lines"),
                                              read_table(spark, data_dir, "user_info"), ages, k)
-    _ranking_file(spark, ranking, out_dir, "merchant_ranking", "merchant_key", "tuple",
-                  overwrite=False)
-    return ranking
+    return _ranking_file(spark, ranking, out_dir, "merchant_ranking", "merchant_key", "tuple",
+                         overwrite=False)
 
 
 def merchant_ranking_dedup_from_lines(spark: SparkSession, data_dir: str,
@@ -62,9 +61,8 @@ def merchant_ranking_dedup_from_lines(spark: SparkSession, data_dir: str,
     """Top merchants of users under 35 over all days, first line per user and item; TSV file."""
     ranking = LN.merchant_ranking_dedup_from_lines(read_table(spark, data_dir, "log_lines"),
                                                    read_table(spark, data_dir, "user_info"), ages, k)
-    _ranking_file(spark, ranking, out_dir, "merchant_ranking_dedup", "merchant_key", "tsv",
-                  overwrite=True)
-    return ranking
+    return _ranking_file(spark, ranking, out_dir, "merchant_ranking_dedup", "merchant_key", "tsv",
+                         overwrite=True)
 
 
 def buyer_shares_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:

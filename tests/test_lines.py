@@ -91,3 +91,20 @@ def test_load_log_lines_job(spark, data_dir, scratch):
     again = LP.load_log_lines(spark, data_dir, os.path.join(scratch, "job"))
     expected = read_table(spark, data_dir, "user_log").count() + LP.parse_log_lines(spark, data_dir).count()
     assert out.count() == expected and again.count() == expected
+
+
+def test_ranking_jobs_write_their_files(spark, data_dir, scratch):
+    import pytest
+
+    out = os.path.join(scratch, "items")
+    ranking = LP.item_ranking_from_lines(spark, data_dir, out)
+    top = ranking.orderBy("rank").first()
+    lines = spark.read.text(out).collect()
+    assert len(lines) == ranking.count() and f"({top.item_key},{top.score})" in {r.value for r in lines}
+    with pytest.raises(Exception):
+        LP.item_ranking_from_lines(spark, data_dir, out)
+    tsv = os.path.join(scratch, "merchants")
+    LP.merchant_ranking_dedup_from_lines(spark, data_dir, tsv)
+    again = LP.merchant_ranking_dedup_from_lines(spark, data_dir, tsv)
+    first = again.orderBy("rank").first()
+    assert f"{first.merchant_key}\t{first.score}" in {r.value for r in spark.read.text(tsv).collect()}
