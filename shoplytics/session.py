@@ -39,15 +39,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     When neither is set, a ``_checkpoints`` folder inside the SQL warehouse is used,
     since the warehouse is storage every executor can reach.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
-        "spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        sc = None
+    if sc is not None and sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and sc is not None:
+        configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_checkpoints"
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if sc is None:
+        return configured.rstrip("/")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 
