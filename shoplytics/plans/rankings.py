@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplytics.operators import cleaning, rankings
+from shoplytics.operators import cleaning, rankings, sketches
 from shoplytics.schemas import SALE_DAY, UNDER_30, UNDER_35
 from shoplytics.session import materialize, work_dir
 from shoplytics.sources.tables import read_table
@@ -77,12 +77,10 @@ def dedup_log_replays(spark: SparkSession, data_dir: str, out_dir: str | None =
 def approx_hot_items(spark: SparkSession, data_dir: str, day: int = SALE_DAY, k: int = 100,
                      counters: int = 2000) -> DataFrame:
     """Estimated top sale-day items from per-task Misra-Gries summaries."""
-    from shoplytics.operators.sketches import approx_hot_items as _approx
-    return _approx(read_table(spark, data_dir, "user_log"), day, k, counters)
+    return sketches.approx_hot_items(read_table(spark, data_dir, "user_log"), day, k, counters)
 
 
 def approx_distinct_buyers_per_merchant(spark: SparkSession, data_dir: str, day: int = SALE_DAY,
                                         rsd: float = 0.01) -> DataFrame:
     """Estimated distinct sale-day buyers of every merchant (HyperLogLog++)."""
-    from shoplytics.operators.sketches import approx_distinct_buyers_per_merchant as _approx
-    return _approx(read_table(spark, data_dir, "user_log"), day, rsd)
+    return sketches.approx_distinct_buyers_per_merchant(read_table(spark, data_dir, "user_log"), day, rsd)
