@@ -91,3 +91,23 @@ def share_by(df: DataFrame, col: str) -> DataFrame:
 def class_counts(df: DataFrame, label: str = "label") -> DataFrame:
     """Rows per class label."""
     return count_by(df, label)
+
+
+def daily_action_funnel(log: DataFrame) -> DataFrame:
+    """Per day: distinct users who clicked, added to cart, bought and favourited, and the
+    share of clicking users who also bought that day (NULL without clicks).
+
+    One aggregate: per (day, user) the set of action codes seen, then per day the counts.
+    """
+    per_user = (log.where(F.col("time_stamp").isNotNull() & F.col("action_type").isin(0, 1, 2, 3))
+                   .groupBy("time_stamp", "user_id")
+                   .agg(*[F.max(F.when(F.col("action_type") == c, 1).otherwise(0)).alias(f"a{c}")
+                          for c in (0, 1, 2, 3)]))
+    out = per_user.groupBy("time_stamp").agg(
+        F.sum("a0").alias("clickers"), F.sum("a1").alias("carters"),
+        F.sum("a2").alias("buyers"), F.sum("a3").alias("favouriters"),
+        F.sum(F.col("a0") * F.col("a2")).alias("clicking_buyers"))
+    return out.select(F.col("time_stamp").cast("int"),
+                      *[F.col(c).cast("bigint") for c in ("clickers", "carters", "buyers", "favouriters")],
+                      F.try_divide(F.col("clicking_buyers").cast("double"), F.col("clickers"))
+                      .alias("purchase_rate"))

@@ -24,6 +24,7 @@ JOBS = {
     "buyer_gender_counts": demographics.buyer_gender_counts,
     "buyer_age_counts": demographics.buyer_age_counts,
     "buyer_age_counts_ranked": demographics.buyer_age_counts_ranked,
+    "daily_action_funnel": demographics.daily_action_funnel,
     "normalized_profiles": profiling.normalized_profiles,
     "age_band_distribution": profiling.age_band_distribution,
     "age_code_distribution": profiling.age_code_distribution,

@@ -36,3 +36,8 @@ def buyer_age_counts(spark: SparkSession, data_dir: str, day: int = SALE_DAY) ->
 def buyer_age_counts_ranked(spark: SparkSession, data_dir: str, day: int = SALE_DAY) -> DataFrame:
     """The age-code buyer counts ranked from most to fewest buyers."""
     return D.ranked_counts(buyer_age_counts(spark, data_dir, day), "buyers", "age_range")
+
+
+def daily_action_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, distinct users at each action stage and the click-to-purchase rate."""
+    return D.daily_action_funnel(read_table(spark, data_dir, "user_log"))
