@@ -9,7 +9,7 @@ from shoplytics.functions.columns import age_band, count_when, normalized_age, n
 from shoplytics.schemas import ACTION_CODES, AGE_BAND_ORDER, UNKNOWN_BAND
 
 
-def _domain(spark: SparkSession, name: str, values, type_: str) -> DataFrame:
+def value_table(spark: SparkSession, name: str, values, type_: str) -> DataFrame:
     """A literal one-column table of the values to report (a handful of codes)."""
     rows = ", ".join(f"({v!r})" if isinstance(v, str) else f"({v})" for v in values)
     return spark.sql(f"SELECT CAST(col1 AS {type_}) AS {name} FROM VALUES {rows}")
@@ -20,7 +20,7 @@ def distinct_users_per(df: DataFrame, spark: SparkSession, column: str, domain,
     """Distinct users per value of ``column``, one row per domain value (0 when none)."""
     counts = (df.where(F.col(column).isin(*domain))
                 .groupBy(column).agg(F.count_distinct("user_id").alias("users")))
-    dom = _domain(spark, column, domain, type_)
+    dom = value_table(spark, column, domain, type_)
     return (dom.join(counts, column, "left")
                .select(column, F.coalesce("users", F.lit(0)).cast("bigint").alias("users")))
 
@@ -54,7 +54,7 @@ def age_gender_crosstab(info: DataFrame) -> DataFrame:
                   .groupBy("age_range")
                   .pivot("gender", [-1, 0, 1])
                   .agg(F.count_distinct("user_id")))
-    dom = _domain(info.sparkSession, "age_range", ages, "int")
+    dom = value_table(info.sparkSession, "age_range", ages, "int")
     out = dom.join(counts, "age_range", "left")
     names = {"-1": "unknown_gender", "0": "female", "1": "male"}
     return out.select("age_range", *[F.coalesce(F.col(f"`{k}`"), F.lit(0)).cast("bigint").alias(v)

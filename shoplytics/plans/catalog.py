@@ -46,6 +46,7 @@ JOBS = {
     "feature_correlations_train": features.feature_correlations_train,
     "class_counts": features.class_counts,
     "merchant_repeat_rates": features.merchant_repeat_rates,
+    "repeat_rate_by_age_band": features.repeat_rate_by_age_band,
     "parse_log_lines": lines.parse_log_lines,
     "quarantine_log_lines": lines.quarantine_log_lines,
     "item_ranking_from_lines": lines.item_ranking_from_lines,

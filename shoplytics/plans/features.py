@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplytics.functions.columns import age_band
 from shoplytics.operators import features as FE
 from shoplytics.operators import profiling as P
-from shoplytics.schemas import FEATURES
+from shoplytics.schemas import AGE_BAND_ORDER, FEATURES, UNKNOWN_BAND
 from shoplytics.session import materialize, work_dir
 from shoplytics.sources.sinks import write_csv
 from shoplytics.sources.tables import read_table
@@ -119,3 +120,23 @@ def merchant_repeat_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("merchant_id", F.col("pairs").cast("bigint"),
                       F.col("repeat_buyers").cast("bigint"),
                       (F.col("repeat_buyers") / F.col("pairs")).alias("repeat_rate"))
+
+
+def repeat_rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per age band: labelled pairs, repeat buyers among them and their share.
+
+    A pair takes its user's age code as in the pair features (largest normalized code
+    over the user's profile rows); pairs whose user has no profile or an unknown age
+    fall in the 'unknown' band.  All eight bands are shown.
+    """
+    pairs = read_table(spark, data_dir, "train_pairs")
+    codes = FE.user_codes(read_table(spark, data_dir, "user_info"))
+    banded = (pairs.join(codes, "user_id", "left")
+                   .select("label", age_band(F.nullif(F.col("age_range"), F.lit(-1))).alias("age_band")))
+    counts = banded.groupBy("age_band").agg(F.count(F.lit(1)).alias("pairs"),
+                                            F.count(F.when(F.col("label") == 1, 1)).alias("repeat_buyers"))
+    dom = P.value_table(spark, "age_band", AGE_BAND_ORDER + (UNKNOWN_BAND,), "string")
+    out = dom.join(counts, "age_band", "left")
+    return out.select("age_band", F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
+                      F.coalesce("repeat_buyers", F.lit(0)).cast("bigint").alias("repeat_buyers"),
+                      F.try_divide(F.col("repeat_buyers").cast("double"), F.col("pairs")).alias("repeat_rate"))
