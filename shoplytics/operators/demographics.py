@@ -111,3 +111,24 @@ def daily_action_funnel(log: DataFrame) -> DataFrame:
                       *[F.col(c).cast("bigint") for c in ("clickers", "carters", "buyers", "favouriters")],
                       F.try_divide(F.col("clicking_buyers").cast("double"), F.col("clickers"))
                       .alias("purchase_rate"))
+
+
+def activity_runs(log: DataFrame, year: int = 2016) -> DataFrame:
+    """Per user: active days, runs of consecutive active days and the longest run.
+
+    Day codes become dates of ``year`` (codes that are no calendar day are skipped).
+    Days are made distinct per user first, so the per-user window holds at most one
+    row per calendar day however active the user is; a run is a gaps-and-islands group
+    where day number minus rank is constant.
+    """
+    text = F.concat(F.lit(str(year)), F.lpad(F.col("time_stamp").cast("string"), 4, "0"))
+    day = F.to_date(F.try_to_timestamp(text, F.lit("yyyyMMdd")))
+    days = (log.where(F.col("time_stamp").isNotNull())
+               .select("user_id", day.alias("day")).where(F.col("day").isNotNull()).distinct())
+    w = Window.partitionBy("user_id").orderBy("day")
+    islands = days.withColumn("island", F.date_sub(F.col("day"), F.row_number().over(w).cast("int")))
+    runs = islands.groupBy("user_id", "island").agg(F.count(F.lit(1)).alias("length"))
+    return runs.groupBy("user_id").agg(
+        F.sum("length").cast("bigint").alias("active_days"),
+        F.count(F.lit(1)).cast("bigint").alias("runs"),
+        F.max("length").cast("bigint").alias("longest_run"))

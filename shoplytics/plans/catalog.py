@@ -25,6 +25,7 @@ JOBS = {
     "buyer_age_counts": demographics.buyer_age_counts,
     "buyer_age_counts_ranked": demographics.buyer_age_counts_ranked,
     "daily_action_funnel": demographics.daily_action_funnel,
+    "user_activity_sessions": demographics.user_activity_sessions,
     "normalized_profiles": profiling.normalized_profiles,
     "age_band_distribution": profiling.age_band_distribution,
     "age_code_distribution": profiling.age_code_distribution,

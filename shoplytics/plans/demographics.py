@@ -41,3 +41,8 @@ def buyer_age_counts_ranked(spark: SparkSession, data_dir: str, day: int = SALE_
 def daily_action_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, distinct users at each action stage and the click-to-purchase rate."""
     return D.daily_action_funnel(read_table(spark, data_dir, "user_log"))
+
+
+def user_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: active days, runs of consecutive active days and the longest run."""
+    return D.activity_runs(read_table(spark, data_dir, "user_log"))
