@@ -119,3 +119,20 @@ def test_histogram_edges(spark):
     spread = spark.createDataFrame([(v,) for v in (511, 520, 1112, None)], "time_stamp int")
     counts = [r.rows for r in histogram(spread, "time_stamp").orderBy("bin").collect()]
     assert counts == [2, 0, 0, 0, 0, 0, 0, 0, 1]
+
+
+def test_activity_runs_gaps_and_islands(spark):
+    # Made-up activity: user 1 on May 30-31 and Jun 1 (one run across the month end),
+    # then Jun 3; user 2 twice on one day and on an invalid day code.
+    rows = [(1, 530), (1, 531), (1, 601), (1, 601), (1, 603), (2, 1111), (2, 1111), (2, 1399)]
+    log = spark.createDataFrame([(i, u, 1, 1, 1, 1, d, 0) for i, (u, d) in enumerate(rows)],
+                                edge_log(spark).schema)
+    got = {r.user_id: (r.active_days, r.runs, r.longest_run) for r in D.activity_runs(log).collect()}
+    assert got == {1: (4, 2, 3), 2: (1, 1, 1)}
+
+
+def test_daily_action_funnel(log):
+    rows = {r.time_stamp: tuple(r)[1:] for r in D.daily_action_funnel(log).collect()}
+    # Day 1111: clickers {1, 6}, carters {5}, buyers {1, 12, 2, 3, 4, 7, 99}, favouriters {1}.
+    assert rows[1111] == (2, 1, 7, 1, 0.5)
+    assert rows[601] == (0, 0, 1, 0, None)
