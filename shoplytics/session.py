@@ -7,6 +7,7 @@ session's checkpoint folder, which a cluster points at shared storage through
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,22 +37,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
     Uses the folder already set on the context or named by ``spark.checkpoint.dir``.
-    When neither is set, a ``_checkpoints`` folder inside the SQL warehouse is used,
-    since the warehouse is storage every executor can reach.
+    Without either, a local session gets a ``_checkpoints`` folder in its SQL warehouse;
+    on a cluster that could be a folder of one machine, so there it is an error.
     """
-    try:
-        sc = spark.sparkContext
-    except Exception:  # sessions without a local SparkContext (Spark Connect)
-        sc = None
-    if sc is not None and sc.getCheckpointDir():
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
         return sc.getCheckpointDir().rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured and sc is not None:
-        configured = sc.getConf().get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-    if sc is None:
-        return configured.rstrip("/")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 
@@ -70,3 +66,48 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     path = work_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+class Scratch:
+    """Intermediate tables of one run, removed when the run no longer reads them.
+
+    ``save`` writes a table under the checkpoint folder and reads it back, which cuts its
+    lineage: a lost executor re-reads files instead of recomputing every earlier step.
+    Leaving the ``with`` block removes every saved table except those saved with
+    ``keep=True``, which a lazily evaluated result may still read.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = work_dir(spark, name)
+        self._made: dict[int, str] = {}
+        self._count = 0
+
+    def save(self, df: DataFrame, keep: bool = False) -> DataFrame:
+        path = f"{self.root}/{self._count}"
+        self._count += 1
+        df.write.mode("errorifexists").parquet(path)
+        saved = self.spark.read.schema(df.schema).parquet(path)
+        if not keep:
+            self._made[id(saved)] = path
+            saved._scratch_owner = self  # keeps the id unique while the table exists
+        return saved
+
+    def drop(self, saved: DataFrame) -> None:
+        """Remove one saved table before the block ends."""
+        path = self._made.pop(id(saved), None)
+        if path:
+            self._remove(path)
+
+    def _remove(self, path: str) -> None:
+        jvm = self.spark._jvm
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *exc) -> None:
+        for path in self._made.values():
+            self._remove(path)
+        self._made.clear()
