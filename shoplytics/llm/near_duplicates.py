@@ -34,11 +34,14 @@ SMALL_NODE = 24
 MAX_DEPTH = 5
 
 #: Minwise functions: one bit of each estimates similarity, the first ones also choose paths.
-FUNCTIONS = 128
+FUNCTIONS = 256
 PATH_FUNCTIONS = 32
-#: Differing bits (of 128) up to which a pair is confirmed: 12.8 are expected at a similarity
-#: of 0.8, and 29 lie almost five standard deviations above.
-MOST_DIFFERING_BITS = 29
+BITS = tuple(f"b{k}" for k in range(FUNCTIONS // 64))
+#: How many standard deviations the number of differing bits may lie above the one expected
+#: at the threshold before a pair is given up unconfirmed.
+DEVIATIONS = 4.75
+#: Rounds of comparing with pivots; the exhaustive comparison settles what they leave.
+PIVOT_ROUNDS = 2
 
 _MULTIPLIERS = mix64(np.arange(1000, 1000 + FUNCTIONS, dtype=np.uint64)) | np.uint64(1)
 #: Bits in the filter that tells scans which documents are candidates; its size is fixed.
@@ -67,7 +70,7 @@ def _profile(width: int):
                     prints[:, i] = distinct.sum(), mix64(distinct).sum()
                 filled = np.flatnonzero(counts)
                 paths = np.zeros((n, PATH_FUNCTIONS), dtype=np.int32)
-                bits = np.zeros((2, n), dtype=np.uint64)
+                bits = np.zeros((len(BITS), n), dtype=np.uint64)
                 for k, multiplier in enumerate(_MULTIPLIERS if len(filled) else ()):
                     least = mix64(np.minimum.reduceat(shingles * multiplier, starts[filled]))
                     bits[k // 64, filled] |= (least & np.uint64(1)) << np.uint64(k % 64)
@@ -79,7 +82,7 @@ def _profile(width: int):
                     [batch.column("doc_id").slice(first, n), pa.array(sizes),
                      *(pa.array(p.view(np.int64), mask=empty) for p in prints), lists,
                      *(pa.array(b.view(np.int64)) for b in bits)],
-                    names=["doc_id", "n_shingles", "p0", "p1", "paths", "b0", "b1"])
+                    names=["doc_id", "n_shingles", "p0", "p1", "paths", *BITS])
 
     return profile
 
@@ -108,18 +111,26 @@ def _children(node: Column, threshold: float) -> Column:
     return F.when(second, F.array(child(1), child(2))).otherwise(F.array(child(1)))
 
 
-def _alike(a: str, b: str) -> Column:
-    differing = sum((F.bit_count(F.col(f"{a}.{bits}").bitwiseXOR(F.col(f"{b}.{bits}"))) for bits in ("b0", "b1")), F.lit(0))
-    return differing <= MOST_DIFFERING_BITS
+def _differing(a: str, b: str) -> Column:
+    """Number of similarity bits in which two classes differ."""
+    return sum((F.bit_count(F.col(f"{a}.{bits}").bitwiseXOR(F.col(f"{b}.{bits}"))) for bits in BITS), F.lit(0))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
+def _most_differing(threshold: float) -> int:
+    """Differing bits that a pair at the threshold practically never exceeds."""
+    expected = (1 - threshold) / 2
+    return math.ceil(FUNCTIONS * expected + DEVIATIONS * math.sqrt(FUNCTIONS * expected * (1 - expected)))
+
+
+def _shingle_sets(ids: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """``id`` and ``shingles`` of the documents in ``ids`` (and of a few others).
+
+    A filter of fixed size, made from the ids, tells the scan which texts to hash, so the
+    texts themselves are never shuffled.
+    """
     place = F.pmod(F.xxhash64("id"), F.lit(_FILTER_WORDS * 64))
-    words = (ids.select(F.floor(place / 64).cast("int").alias("w"), F.expr("shiftleft(1L, cast(pmod(pmod(xxhash64(id), "
-                        f"{_FILTER_WORDS * 64}), 64) as int))").alias("bit")).groupBy("w").agg(F.bit_or("bit").alias("bits")).collect())
-    # A fixed-size filter of the candidates' ids: scans then hash only texts that may be needed.
+    words = (ids.select(F.floor(place / 64).cast("int").alias("w"), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int")).alias("bit"))
+             .groupBy("w").agg(F.bit_or("bit").alias("bits")).collect())
     wanted = np.zeros(_FILTER_WORDS, dtype=np.int64)
     for row in words:
         wanted[row.w] = row.bits
@@ -136,11 +147,15 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int, scra
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     candidates = docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text").withColumn("place", place)
-    found = scratch.save(candidates.mapInArrow(sets, f"id {kind}, shingles array<bigint>"))
+    return candidates.mapInArrow(sets, f"id {kind}, shingles array<bigint>")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
     common = F.size(F.array_intersect("x", "y"))
     similar = 100 * common >= percent * (F.size("x") + F.size("y") - common)
-    return (pairs.join(found.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(found.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
             .where(similar).select("a", "b").distinct())
 
 
@@ -160,43 +175,58 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thresho
     docs = docs.select("doc_id", "text")
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
         profiles = scratch.save(docs.mapInArrow(
-            _profile(shingle_words), f"doc_id {kind}, n_shingles long, p0 long, p1 long, paths array<int>, b0 long, b1 long"), keep=True)
+            _profile(shingle_words), f"doc_id {kind}, n_shingles long, p0 long, p1 long, paths array<int>, " + ", ".join(f"{b} long" for b in BITS)), keep=True)
         same = profiles.where("p0 is not null").groupBy("p0", "p1").agg(F.min("doc_id").alias("id"))
         classes = scratch.save(same.where("id is not null"), keep=True)
         described = scratch.save(classes.join(profiles, (profiles.doc_id == classes.id) & (profiles.p0 == classes.p0))
-                                 .select("id", "paths", "b0", "b1").dropDuplicates(["id"]))
+                                 .select("id", "paths", *BITS).dropDuplicates(["id"]))
 
         roots = F.array(*[F.xxhash64(F.lit(f"tree {t}")) for t in range(trees_for(recall, threshold))])
         starts = F.flatten(F.transform(roots, lambda root: _children(root, threshold)))
-        members = described.select("id", "b0", "b1", F.explode(starts).alias("node"))
-
-        # one pivot per node: joins large groups of near copies by one link for each document
-        pivots = members.groupBy("node").agg(F.min_by("id", F.xxhash64("id", "node")).alias("pivot"), F.count("*").alias("n"))
-        hubs = (members.join(pivots.where("n > 1"), "node").where("id != pivot").select("id", "pivot", "b0", "b1").distinct().alias("m")
-                .join(described.select(F.col("id").alias("pivot"), "b0", "b1").alias("p"), "pivot").where(_alike("m", "p"))
-                .groupBy("id").agg(F.min_by("pivot", F.bit_count(F.col("m.b0").bitwiseXOR(F.col("p.b0")))
-                                            + F.bit_count(F.col("m.b1").bitwiseXOR(F.col("p.b1")))).alias("pivot")))
-        hubs = scratch.save(hubs.select(F.col("id").alias("a"), F.col("pivot").alias("b")))
-        links = scratch.save(_confirmed(hubs, docs, shingle_words, percent, scratch))
-        groups = scratch.save(connected_components(links, scratch))
-
-        grouped = members.join(groups, "id", "left").select("id", "b0", "b1", "node", F.coalesce("component", "id").alias("g"))
+        members = described.select("id", *BITS, F.explode(starts).alias("node"))
+        members = scratch.save(_mixed(members.withColumn("g", F.col("id"))).drop("n"))
+        alike = _most_differing(threshold)
+
+        # Join large groups of near copies by comparing each class with one pivot per node.
+        # Every round takes other pivots and only compares classes that are still apart.
+        sets = links = groups = None
+        for turn in range(PIVOT_ROUNDS):
+            grouped = members if groups is None else _mixed(_regrouped(members, groups)).drop("n")
+            pivots = grouped.groupBy("node").agg(F.min_by(F.struct("id", "g", *BITS), F.xxhash64("id", "node", F.lit(turn))).alias("p"))
+            pivots = pivots.select("node", "p.*")
+            near = (grouped.alias("m").join(pivots.alias("p"), F.col("m.node") == F.col("p.node"))
+                    .where((F.col("m.g") != F.col("p.g")) & (_differing("m", "p") <= alike))
+                    .groupBy(F.col("m.id").alias("a")).agg(F.min_by(F.col("p.id"), _differing("m", "p")).alias("b")))
+            near = scratch.save(near)
+            if near.isEmpty():
+                break
+            if sets is None:
+                sets = scratch.save(_shingle_sets(near.select(F.col("a").alias("id")).union(near.select("b")), docs, shingle_words))
+            found = scratch.save(_confirmed(near, sets, percent))
+            if found.isEmpty():
+                break
+            links = found if links is None else links.union(found)
+            groups = scratch.save(connected_components(links, scratch))
+
+        grouped = members if groups is None else _regrouped(members, groups)
         pairs = None
         for depth in range(1, MAX_DEPTH + 1):
             grouped = scratch.save(_mixed(grouped))
             last = depth == MAX_DEPTH
             near = grouped if last else grouped.where(F.col("n") <= SMALL_NODE)
             found = (near.alias("x").join(near.alias("y"), (F.col("x.node") == F.col("y.node")) & (F.col("x.id") < F.col("y.id"))
-                                          & (F.col("x.g") != F.col("y.g")) & _alike("x", "y"))
+                                          & (F.col("x.g") != F.col("y.g")) & (_differing("x", "y") <= alike))
                      .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
             pairs = found if pairs is None else pairs.union(found)
             large = grouped.where(F.col("n") > SMALL_NODE)
             if last or large.isEmpty():
                 break
             grouped = (large.join(described.select("id", "paths"), "id")
-                       .select("id", "b0", "b1", "g", F.explode(_children(F.col("node"), threshold)).alias("node")))
+                       .select("id", *BITS, "g", F.explode(_children(F.col("node"), threshold)).alias("node")))
         pairs = scratch.save(pairs.distinct())
-        links = links.union(_confirmed(pairs, docs, shingle_words, percent, scratch))
+        sets = scratch.save(_shingle_sets(pairs.select(F.col("a").alias("id")).union(pairs.select("b")), docs, shingle_words))
+        found = _confirmed(pairs, sets, percent)
+        links = found if links is None else links.union(found)
         components = scratch.save(connected_components(links, scratch), keep=True)
     classes = classes.join(components, "id", "left").select("p0", "p1", F.coalesce("component", "id").alias("component_id"))
     return (profiles.select("doc_id", "n_shingles", "p0", "p1").join(classes, ["p0", "p1"], "left")
@@ -204,6 +234,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thresho
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())))
 
 
+def _regrouped(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` with ``g`` set to the component that links found so far put them in."""
+    return members.drop("g").join(groups, "id", "left").withColumn("g", F.coalesce("component", "id")).drop("component")
+
+
 def _mixed(members: DataFrame) -> DataFrame:
     """Members of nodes that hold more than one group, with the node's size ``n``."""
     sizes = members.groupBy("node").agg(F.count("*").alias("n"), F.min("g").alias("low"), F.max("g").alias("high"))
