@@ -10,17 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whole-line patterns over a line without its trailing empty fields.
-SEVEN_FIELDS = r"^[^,]*(,[^,]*){6}$"
+# Whole-line patterns over a line without its trailing empty fields.  They end in \z, since
+# $ would also match before a final line terminator.
+SEVEN_FIELDS = r"^[^,]*(,[^,]*){6}\z"
 # Valid line shape: digit ids, optional digits, four-digit day, signed action.
-VALID_SHAPE = r"^[0-9]+,[0-9]*,[0-9]*,[0-9]*,[0-9]*,[0-9]{4},[+-]?[0-9]+$"
+VALID_SHAPE = r"^[0-9]+,[0-9]*,[0-9]*,[0-9]*,[0-9]*,[0-9]{4},[+-]?[0-9]+\z"
 # Same shape with digit counts that always fit (ids 64-bit, action 32-bit).
-VALID_SHORT = r"^[0-9]{1,18},[0-9]{0,18},[0-9]{0,18},[0-9]{0,18},[0-9]{0,18},[0-9]{4},[+-]?[0-9]{1,9}$"
+VALID_SHORT = r"^[0-9]{1,18},[0-9]{0,18},[0-9]{0,18},[0-9]{0,18},[0-9]{0,18},[0-9]{4},[+-]?[0-9]{1,9}\z"
 
-DIGITS = r"^[0-9]+$"
-DIGITS_OR_EMPTY = r"^[0-9]*$"
-FOUR_DIGITS = r"^[0-9]{4}$"
-SIGNED_INT = r"^[+-]?[0-9]+$"
+SIGNED_INT = r"^[+-]?[0-9]+\z"
 
 
 def strip_cr(line: Column) -> Column:

@@ -78,10 +78,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def _typed(prefix: str = "f_"):
     return [
-        F.col(f"{prefix}user_id").cast("bigint").alias("user_id"),
+        F.col(f"{prefix}user_id").try_cast("bigint").alias("user_id"),
         *[L.id_value(F.col(f"{prefix}{n}")).alias(n) for n in ("item_id", "cat_id", "seller_id", "brand_id")],
-        F.col(f"{prefix}time_stamp").cast("int").alias("time_stamp"),
-        F.col(f"{prefix}action_type").cast("int").alias("action_type"),
+        F.col(f"{prefix}time_stamp").try_cast("int").alias("time_stamp"),
+        F.col(f"{prefix}action_type").try_cast("int").alias("action_type"),
     ]
 
 
@@ -102,15 +102,20 @@ def _scored_lines(lines: DataFrame, day: str | None = "1111") -> DataFrame:
     d = data_lines(lines)
     if day is not None:
         d = d.where(F.col("f_time_stamp") == F.lit(day))
-    act = L.parse_signed_int(F.col("f_action_type"), "bigint")
+    act = L.parse_signed_int(F.col("f_action_type"), "decimal(38,0)")
     return d.select("*", act.alias("act")).where(F.col("act").isNotNull())
 
 
+def _score() -> Column:
+    """Sum of the action tokens; beyond the range of bigint, the nearest bigint."""
+    total = F.try_sum("act")
+    return F.greatest(F.least(total, F.lit(2**63 - 1)), F.lit(-2**63).cast("decimal(38,0)")).cast("bigint").alias("score")
+
+
 def item_ranking_from_lines(lines: DataFrame, k: int = 100) -> DataFrame:
     """Top k sale-day item keys (item field text) by summed action tokens."""
     d = _scored_lines(lines)
-    scores = d.groupBy(F.col("f_item_id").alias("item_key")).agg(
-        F.sum("act").cast("bigint").alias("score"))
+    scores = d.groupBy(F.col("f_item_id").alias("item_key")).agg(_score())
     return top_k(scores, "score", "item_key", k)
 
 
@@ -119,8 +124,7 @@ def item_ranking_dedup_from_lines(lines: DataFrame, k: int = 100) -> DataFrame:
     d = _scored_lines(lines).where(F.col("f_action_type") != "0")
     first = first_per_key(d.select("f_user_id", "f_item_id", "line_seq", "act"),
                           ["f_user_id", "f_item_id"], order_by="line_seq", columns=["act"])
-    scores = first.groupBy(F.col("f_item_id").alias("item_key")).agg(
-        F.sum("act").cast("bigint").alias("score"))
+    scores = first.groupBy(F.col("f_item_id").alias("item_key")).agg(_score())
     return top_k(scores, "score", "item_key", k)
 
 
@@ -135,10 +139,9 @@ def merchant_ranking_from_lines(lines: DataFrame, info: DataFrame, ages=UNDER_30
                                 k: int = 100) -> DataFrame:
     """Top k sale-day merchant keys among lines of users in an age cohort (gender known)."""
     d = _scored_lines(lines)
-    per_pair = d.groupBy("f_user_id", "f_seller_id").agg(F.sum("act").alias("act"))
+    per_pair = d.groupBy("f_user_id", "f_seller_id").agg(F.try_sum("act").alias("act"))
     young = per_pair.join(_cohort_texts(info, ages, True), "f_user_id", "left_semi")
-    scores = young.groupBy(F.col("f_seller_id").alias("merchant_key")).agg(
-        F.sum("act").cast("bigint").alias("score"))
+    scores = young.groupBy(F.col("f_seller_id").alias("merchant_key")).agg(_score())
     return top_k(scores, "score", "merchant_key", k)
 
 
@@ -150,8 +153,7 @@ def merchant_ranking_dedup_from_lines(lines: DataFrame, info: DataFrame, ages=UN
                           ["f_user_id", "f_item_id"], order_by="line_seq",
                           columns=["f_seller_id", "act"])
     first = first.join(_cohort_texts(info, ages, False), "f_user_id", "left_semi")
-    scores = first.groupBy(F.col("f_seller_id").alias("merchant_key")).agg(
-        F.sum("act").cast("bigint").alias("score"))
+    scores = first.groupBy(F.col("f_seller_id").alias("merchant_key")).agg(_score())
     return top_k(scores, "score", "merchant_key", k)
 
 
@@ -184,7 +186,7 @@ def csv_records(lines: DataFrame) -> DataFrame:
     body = L.strip_cr(F.col("line"))
     kept = lines.select("line_seq", body.alias("body")).where(
         (F.col("body") != F.lit(LOG_HEADER)) & (F.col("body") != ""))
-    rec = F.from_csv(F.col("body"), CSV_SCHEMA, {"mode": "PERMISSIVE"})
+    rec = F.from_csv(F.col("body"), CSV_SCHEMA, {"mode": "PERMISSIVE", "escape": '"'})
     return kept.select("line_seq", rec.alias("r")).select("line_seq", "r.*")
 
 
