@@ -81,13 +81,11 @@ def buyer_counts_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_log_lines(spark: SparkSession, data_dir: str, load_dir: str | None = None) -> DataFrame:
     """Load raw deliveries into the action log once; returns the log after the load.
 
-    Parsed rows and quarantined lines are written under ``load_dir`` (see
-    ``DeliveryLoader``); running again with the same ``load_dir`` loads only
-    deliveries not yet recorded.
+    The log under ``load_dir`` starts with the rows of ``user_log`` and gets the parsed
+    lines appended; rejected lines are quarantined (see ``DeliveryLoader``).  Running again
+    with the same ``load_dir`` loads only lines not yet recorded.
     """
-
     loader = DeliveryLoader(spark, load_dir or work_dir(spark, "log-loads"))
+    loader.start_from(read_table(spark, data_dir, "user_log"))
     loader.load(read_table(spark, data_dir, "log_lines"))
-    log = read_table(spark, data_dir, "user_log")
-    loaded = loader.loaded_rows()
-    return log if loaded is None else log.unionByName(loaded)
+    return loader.log()

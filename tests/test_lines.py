@@ -75,17 +75,34 @@ def test_buyer_counts_read_quoted_csv(spark):
 
 def test_loader_is_exactly_once_across_restarts(spark, scratch):
     data = lines_df(spark, LINES, "a.csv", 1).unionByName(lines_df(spark, LINES, "b.csv", 100))
-    root = os.path.join(scratch, "loads")
-    loader = DeliveryLoader(spark, root)
-    # A run that stopped after writing file a's rows but before recording it.
-    loader.write_rows(data.where(F.col("file_name") == "a.csv"))
+    loader = DeliveryLoader(spark, os.path.join(scratch, "loads"))
+    first_lines = data.where("line_no <= 3")  # both files arrive in two parts
+    loader.write_rows(first_lines)  # a run that stopped before recording its batch
+    assert loader.load(first_lines) == 2
     assert loader.load(data) == 2
     assert loader.load(data) == 0
-    rows = loader.loaded_rows()
+    rows = loader.log()
     assert rows.count() == 2 * 4 and rows.select("log_seq").distinct().count() == 8
     assert loader.quarantine().count() == 2 * 11
 
 
+def test_line_terminators_and_huge_numbers_never_fail_a_job(spark):
+    # Made-up lines that end in characters which some patterns take for the end of a line.
+    ends = ["\r\r", "\n", "\u0085", "\u2028"]
+    lines = [f"1,1,1,1,1,1111,2{end}" for end in ends] + ["1,7,1,1,1,1111,9223372036854775807"] * 2
+    df = lines_df(spark, lines)
+    assert LN.parse_log_lines(df).count() == 0
+    assert {r.reason for r in LN.quarantine_log_lines(df).collect()} == {"bad_value"}
+    assert [tuple(r)[1:] for r in LN.item_ranking_from_lines(df).collect()] == [("7", 2**63 - 1)]
+
+
+def test_quotes_in_csv_lines(spark):
+    info = spark.createDataFrame([(1, 2, 1), (2, 3, 0)], "user_id long, age_range int, gender int")
+    lines = ['1,"a\\",5,100,9,1111,2', '2,"say ""x"", y",5,100,9,1111,2']
+    out = LN.buyer_counts_from_lines(lines_df(spark, lines), info).where("dimension = 'gender'")
+    assert {(r.code, r.buyers) for r in out.collect()} == {(0, 1), (1, 1)}
+
+
 def test_load_log_lines_job(spark, data_dir, scratch):
     out = LP.load_log_lines(spark, data_dir, os.path.join(scratch, "job"))
     again = LP.load_log_lines(spark, data_dir, os.path.join(scratch, "job"))
