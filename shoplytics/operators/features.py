@@ -2,7 +2,7 @@
 
 Activity counts come from one aggregate over the log; profile codes from one aggregate
 over the profiles; both are left-joined to the pairs.  Gaps can be forward-filled in
-pair file order (what the feature table did) or set to neutral values.
+pair file order or set to neutral values.
 """
 
 from __future__ import annotations
