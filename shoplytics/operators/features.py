@@ -17,16 +17,17 @@ ACTION_FEATURES = (("one_clicks", 0), ("shopping_carts", 1), ("purchase_times",
                    ("favourite_times", 3))
 
 
-def pair_activity(log: DataFrame, approx: bool = False, rsd: float = 0.01) -> DataFrame:
+def pair_activity(log: DataFrame, approx: bool = False, lg_k: int = 14) -> DataFrame:
     """Activity counts per (user_id, seller_id as merchant_id) over all days.
 
     total_logs counts rows with an item; the three distinct counts are exact, or
-    HyperLogLog++ estimates with ``approx`` (bounded memory per pair).
+    HyperLogLog estimates with ``approx``.  A pair's sketches hold its few values as they
+    are and never grow beyond 2**lg_k registers; the relative error is about 0.8% for 14.
     """
     has_item = F.col("item_id").isNotNull()
     if approx:
         def distinct(c):
-            return F.approx_count_distinct(c, rsd)
+            return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
     else:
         def distinct(c):
             return F.count_distinct(c)

@@ -19,9 +19,9 @@ def user_merchant_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.pair_activity(read_table(spark, data_dir, "user_log"))
 
 
-def approx_pair_activity(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Pair activity with the three distinct counts estimated by HyperLogLog++."""
-    return FE.pair_activity(read_table(spark, data_dir, "user_log"), approx=True, rsd=rsd)
+def approx_pair_activity(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Pair activity with the three distinct counts estimated by HyperLogLog sketches."""
+    return FE.pair_activity(read_table(spark, data_dir, "user_log"), approx=True, lg_k=lg_k)
 
 
 def _pair_bounds(pairs: DataFrame):
