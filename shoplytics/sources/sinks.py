@@ -77,10 +77,16 @@ class VersionedTable:
         return self.spark.read.parquet(f"{self.root}/version={version}")
 
     def commit(self, df: DataFrame, version: int | None = None) -> int:
-        """Write ``df`` as the next (or the given) version and then mark it committed."""
+        """Write ``df`` as the next (or the given) version and then mark it committed.
+
+        A given version that is already committed stays as it is, since readers may hold it:
+        a batch replayed after its commit brings the same rows again.
+        """
         if version is None:
             current = self.current_version()
             version = 0 if current is None else current + 1
+        elif (commits := self._commits()) is not None and not commits.where(F.col("version") == version).isEmpty():
+            return version
         df.write.mode("overwrite").parquet(f"{self.root}/version={version}")
         marker = self.spark.range(1).select(F.lit(version).cast("int").alias("note"))
         marker.write.mode("overwrite").parquet(f"{self.root}/_commits/version={version}")

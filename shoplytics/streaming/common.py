@@ -40,7 +40,7 @@ def run_to_end(writer, checkpoint: str) -> None:
 
 
 def publish(table: VersionedTable, batch: DataFrame, batch_id: int) -> None:
-    """Commit ``batch`` as version ``batch_id`` (a replayed batch rewrites its version)."""
+    """Commit ``batch`` as version ``batch_id`` (a replayed batch keeps a committed version)."""
     table.commit(batch, version=int(batch_id))
 
 

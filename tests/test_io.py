@@ -69,3 +69,16 @@ def test_versioned_table_keeps_previous_version_until_commit(spark, scratch):
     assert table.read().count() == 3
     table.commit(spark.range(5).where(F.col("id") > 0))
     assert table.current_version() == 1 and table.read().count() == 4
+
+
+def test_replaying_a_committed_version_leaves_its_readers_alone(spark, scratch):
+    table = VersionedTable(spark, os.path.join(scratch, "replayed"))
+    table.commit(spark.range(3), version=7)
+    held = table.read()
+    files = held.inputFiles()
+    assert table.commit(spark.range(3), version=7) == 7
+    assert held.count() == 3 and table.read().inputFiles() == files
+    # A version that was written but never committed is written again.
+    spark.range(10).write.parquet(os.path.join(scratch, "replayed", "version=8"))
+    table.commit(spark.range(4), version=8)
+    assert table.read().count() == 4 and table.read_before(8).count() == 3
