@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplytics.llm.tokenizer import TextEncoder, vocabulary_path
+from shoplytics.session import Scratch
 from shoplytics.sources.tables import table_path
 
 #: Lengths are summed within blocks of this many, so that no window spans all lengths.
@@ -82,4 +83,6 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> dict[int, i
 
 def document_length_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token totals of all ``documents`` for every context limit that a document's length marks."""
-    return context_totals(length_histogram(spark.read.parquet(table_path(data_dir, "documents"))))
+    with Scratch(spark, "lengths") as scratch:  # the totals read the histogram twice
+        histogram = scratch.save(length_histogram(spark.read.parquet(table_path(data_dir, "documents"))), keep=True)
+    return context_totals(histogram)
