@@ -37,6 +37,12 @@ MAX_DEPTH = 5
 FUNCTIONS = 256
 PATH_FUNCTIONS = 32
 BITS = tuple(f"b{k}" for k in range(FUNCTIONS // 64))
+#: The odd sketch of a set: bit k says whether an odd number of its shingles hash to k.  Two
+#: sketches differ in at most as many bits as their sets differ in shingles, so rejecting by
+#: this count loses no link; for texts of up to some hundred words it is nearly exact.
+ODD_BITS = 1024
+ODD = tuple(f"o{k}" for k in range(ODD_BITS // 64))
+SKETCH = ("n_shingles", *BITS, *ODD)
 #: How many standard deviations the number of differing bits may lie above the one expected
 #: at the threshold before a pair is given up unconfirmed.
 DEVIATIONS = 4.75
@@ -56,7 +62,7 @@ def _sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.nda
 
 
 def _profile(width: int):
-    """Set size, fingerprint, path values and similarity bits of each document."""
+    """Set size, fingerprint, path values, similarity bits and odd sketch of each document."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,10 +70,13 @@ def _profile(width: int):
                 n = len(counts)
                 sizes = np.zeros(n, dtype=np.int64)
                 prints = np.zeros((2, n), dtype=np.uint64)
+                odd = np.zeros((n, ODD_BITS // 8), dtype=np.uint8)
                 for i in np.flatnonzero(counts):
                     distinct = np.unique(shingles[starts[i]:starts[i] + counts[i]])
                     sizes[i] = len(distinct)
                     prints[:, i] = distinct.sum(), mix64(distinct).sum()
+                    places = (distinct % np.uint64(ODD_BITS)).astype(np.int64)
+                    odd[i] = np.packbits((np.bincount(places, minlength=ODD_BITS) & 1).astype(np.uint8))
                 filled = np.flatnonzero(counts)
                 paths = np.zeros((n, PATH_FUNCTIONS), dtype=np.int32)
                 bits = np.zeros((len(BITS), n), dtype=np.uint64)
@@ -81,8 +90,9 @@ def _profile(width: int):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, n), pa.array(sizes),
                      *(pa.array(p.view(np.int64), mask=empty) for p in prints), lists,
-                     *(pa.array(b.view(np.int64)) for b in bits)],
-                    names=["doc_id", "n_shingles", "p0", "p1", "paths", *BITS])
+                     *(pa.array(b.view(np.int64)) for b in bits),
+                     *(pa.array(np.ascontiguousarray(o)) for o in odd.view(np.int64).T)],
+                    names=["doc_id", "n_shingles", "p0", "p1", "paths", *BITS, *ODD])
 
     return profile
 
@@ -111,9 +121,17 @@ def _children(node: Column, threshold: float) -> Column:
     return F.when(second, F.array(child(1), child(2))).otherwise(F.array(child(1)))
 
 
-def _differing(a: str, b: str) -> Column:
-    """Number of similarity bits in which two classes differ."""
-    return sum((F.bit_count(F.col(f"{a}.{bits}").bitwiseXOR(F.col(f"{b}.{bits}"))) for bits in BITS), F.lit(0))
+def _differing(a: str, b: str, words: tuple[str, ...]) -> Column:
+    """Number of bits of ``words`` in which two classes differ."""
+    return sum((F.bit_count(F.col(f"{a}.{w}").bitwiseXOR(F.col(f"{b}.{w}"))) for w in words), F.lit(0))
+
+
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether two classes may reach the threshold: all but unlikely by their similarity bits,
+    and possible by their odd sketches."""
+    size = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    return ((_differing(a, b, BITS) <= _most_differing(percent / 100))
+            & (_differing(a, b, ODD) * (100 + percent) <= size * (100 - percent)))
 
 
 def _most_differing(threshold: float) -> int:
@@ -175,28 +193,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thresho
     docs = docs.select("doc_id", "text")
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
         profiles = scratch.save(docs.mapInArrow(
-            _profile(shingle_words), f"doc_id {kind}, n_shingles long, p0 long, p1 long, paths array<int>, " + ", ".join(f"{b} long" for b in BITS)), keep=True)
+            _profile(shingle_words), f"doc_id {kind}, n_shingles long, p0 long, p1 long, paths array<int>, "
+            + ", ".join(f"{b} long" for b in BITS + ODD)), keep=True)
         same = profiles.where("p0 is not null").groupBy("p0", "p1").agg(F.min("doc_id").alias("id"))
         classes = scratch.save(same.where("id is not null"), keep=True)
         described = scratch.save(classes.join(profiles, (profiles.doc_id == classes.id) & (profiles.p0 == classes.p0))
-                                 .select("id", "paths", *BITS).dropDuplicates(["id"]))
+                                 .select("id", "paths", *SKETCH).dropDuplicates(["id"]))
 
         roots = F.array(*[F.xxhash64(F.lit(f"tree {t}")) for t in range(trees_for(recall, threshold))])
         starts = F.flatten(F.transform(roots, lambda root: _children(root, threshold)))
-        members = described.select("id", *BITS, F.explode(starts).alias("node"))
+        members = described.select("id", *SKETCH, F.explode(starts).alias("node"))
         members = scratch.save(_mixed(members.withColumn("g", F.col("id"))).drop("n"))
-        alike = _most_differing(threshold)
 
         # Join large groups of near copies by comparing each class with one pivot per node.
         # Every round takes other pivots and only compares classes that are still apart.
         sets = links = groups = None
         for turn in range(PIVOT_ROUNDS):
             grouped = members if groups is None else _mixed(_regrouped(members, groups)).drop("n")
-            pivots = grouped.groupBy("node").agg(F.min_by(F.struct("id", "g", *BITS), F.xxhash64("id", "node", F.lit(turn))).alias("p"))
+            pivots = grouped.groupBy("node").agg(F.min_by(F.struct("id", "g", *SKETCH), F.xxhash64("id", "node", F.lit(turn))).alias("p"))
             pivots = pivots.select("node", "p.*")
             near = (grouped.alias("m").join(pivots.alias("p"), F.col("m.node") == F.col("p.node"))
-                    .where((F.col("m.g") != F.col("p.g")) & (_differing("m", "p") <= alike))
-                    .groupBy(F.col("m.id").alias("a")).agg(F.min_by(F.col("p.id"), _differing("m", "p")).alias("b")))
+                    .where((F.col("m.g") != F.col("p.g")) & _may_link("m", "p", percent))
+                    .groupBy(F.col("m.id").alias("a")).agg(F.min_by(F.col("p.id"), _differing("m", "p", BITS + ODD)).alias("b")))
             near = scratch.save(near)
             if near.isEmpty():
                 break
@@ -215,14 +233,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thresho
             last = depth == MAX_DEPTH
             near = grouped if last else grouped.where(F.col("n") <= SMALL_NODE)
             found = (near.alias("x").join(near.alias("y"), (F.col("x.node") == F.col("y.node")) & (F.col("x.id") < F.col("y.id"))
-                                          & (F.col("x.g") != F.col("y.g")) & (_differing("x", "y") <= alike))
+                                          & (F.col("x.g") != F.col("y.g")) & _may_link("x", "y", percent))
                      .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
             pairs = found if pairs is None else pairs.union(found)
             large = grouped.where(F.col("n") > SMALL_NODE)
             if last or large.isEmpty():
                 break
             grouped = (large.join(described.select("id", "paths"), "id")
-                       .select("id", *BITS, "g", F.explode(_children(F.col("node"), threshold)).alias("node")))
+                       .select("id", *SKETCH, "g", F.explode(_children(F.col("node"), threshold)).alias("node")))
         pairs = scratch.save(pairs.distinct())
         sets = scratch.save(_shingle_sets(pairs.select(F.col("a").alias("id")).union(pairs.select("b")), docs, shingle_words))
         found = _confirmed(pairs, sets, percent)
