@@ -47,7 +47,7 @@ SKETCH = ("n_shingles", *BITS, *ODD)
 #: at the threshold before a pair is given up unconfirmed.
 DEVIATIONS = 4.75
 #: Rounds of comparing with pivots; the exhaustive comparison settles what they leave.
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 3
 
 _MULTIPLIERS = mix64(np.arange(1000, 1000 + FUNCTIONS, dtype=np.uint64)) | np.uint64(1)
 #: Bits in the filter that tells scans which documents are candidates; its size is fixed.
@@ -207,7 +207,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thresho
 
         # Join large groups of near copies by comparing each class with one pivot per node.
         # Every round takes other pivots and only compares classes that are still apart.
-        sets = links = groups = None
+        links = groups = None
         for turn in range(PIVOT_ROUNDS):
             grouped = members if groups is None else _mixed(_regrouped(members, groups)).drop("n")
             pivots = grouped.groupBy("node").agg(F.min_by(F.struct("id", "g", *SKETCH), F.xxhash64("id", "node", F.lit(turn))).alias("p"))
@@ -218,8 +218,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thresho
             near = scratch.save(near)
             if near.isEmpty():
                 break
-            if sets is None:
-                sets = scratch.save(_shingle_sets(near.select(F.col("a").alias("id")).union(near.select("b")), docs, shingle_words))
+            sets = scratch.save(_shingle_sets(near.select(F.col("a").alias("id")).union(near.select("b")), docs, shingle_words))
             found = scratch.save(_confirmed(near, sets, percent))
             if found.isEmpty():
                 break
