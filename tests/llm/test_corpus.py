@@ -195,6 +195,14 @@ def test_likelihoods(docs, none):
     assert suffix_tree.text_likelihoods(none, docs).count() == 0
 
 
+def test_every_context_has_its_own_next_words(spark):
+    texts = [f"w{k:03d} n{k:03d}" for k in range(40) for _ in range(30)]
+    training = spark.createDataFrame([(0, t) for t in [*texts, "fill " * 400_000]], "doc_id long, text string")
+    asked = spark.createDataFrame([(k, f"w{k:03d} n{k:03d}") for k in range(40)], "doc_id long, text string")
+    # only the first word is open, one of 40
+    assert all(r.score > -2.5 > r.base_score for r in suffix_tree.text_likelihoods(asked, training).collect())
+
+
 @pytest.mark.parametrize("learn, label", [(quality.learn_quality, "quality"), (toxicity.learn_toxicity, "toxic")])
 def test_classifiers_on_held_out_documents(spark, data_dir, docs, none, learn, label):
     table = lambda name: spark.read.parquet(os.path.join(data_dir.replace("sf0.01", "sf0.1"), f"{name}.parquet"))
