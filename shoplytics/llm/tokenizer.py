@@ -3,8 +3,9 @@
 Byte-level BPE never merges across the boundary between a non-space character and the
 single space that starts the next word, so a text's ids are the ids of its
 space-separated pieces in order.  Natural text repeats its words, so each Python worker
-keeps the ids of pieces it has met and only runs the BPE merges on new ones.  The ids are
-exactly those of encoding the whole text at once.
+keeps the ids of pieces it has met and only runs the BPE merges on new ones.  A text that
+holds one of the vocabulary's added tokens, which may span pieces, is encoded whole.  The
+ids are exactly those of encoding the whole text at once.
 """
 
 from __future__ import annotations
@@ -48,10 +49,14 @@ def vocabulary_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, remembering frequent pieces.
 
-    Names of special tokens inside a text are ordinary text.
+    An added token inside a text, such as ``<|endoftext|>``, has its own id.
     """
 
     _shared: dict[str, TextEncoder] = {}
@@ -60,6 +65,7 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         self._tokenizer = Tokenizer.from_str(vocabulary_json)
         self._merges = self._tokenizer.model
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {}
 
     @classmethod
@@ -82,6 +88,9 @@ class TextEncoder:
         encoded = []
         for text in texts:
             text = text or ""
+            if any(token in text for token in self._added):
+                encoded.append(_packed(self._tokenizer.encode(text, add_special_tokens=False).ids))
+                continue
             pieces = _BOUNDARY.split(text) if _IRREGULAR.search(text) else text.split(" ")
             first = self._ids(pieces.pop(0))
             found = list(map(known.get, pieces))
@@ -107,5 +116,4 @@ class TextEncoder:
             units = [_CHARACTERS[0x20] + word, plain[2]] if plain[2] else [_CHARACTERS[0x20] + word]
         else:
             units = [unit for unit, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(piece)]
-        ids = [token.id for unit in units for token in self._merges.tokenize(unit)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return _packed([token.id for unit in units for token in self._merges.tokenize(unit)])

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from shoplytics.llm import (contamination, lengths, link_graph, near_duplicates, packing, quality, suffix_tree, token_files,
                             toxicity, vectors)
 from shoplytics.llm.classifiers import filter_texts, held_out, score_texts
-from shoplytics.llm.tokenizer import vocabulary_path
+from shoplytics.llm.tokenizer import TextEncoder, vocabulary_path
 
 DOCS = "doc_id long, text string, label string, id int, n int"  # the last three clash with names used inside
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "pu") for b in ("ra", "so", "ti", "vé", "zu")]
@@ -51,6 +51,15 @@ def ids_of():
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_added_tokens_have_their_own_ids(ids_of):
+    with open(vocabulary_path(), encoding="utf-8") as f:
+        encoder = TextEncoder(f.read())
+    # made up for the test
+    texts = ["a<|endoftext|>b", "<|endoftext|>", "ka  ra <|endoftext|> lo. <|endoftext|>\n", "ka <|endoftext> ra"]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)]
+    assert got == [ids_of(t) for t in texts] and got[0] == [64, 50256, 65]
+
+
 def _crc(ids):
     return zlib.crc32(np.array(ids, dtype="<u4").tobytes())
 
