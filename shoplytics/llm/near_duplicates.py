@@ -33,9 +33,9 @@ RECALL = 0.999
 SMALL_NODE = 24
 MAX_DEPTH = 5
 
-#: Minwise functions: one bit of each estimates similarity, the first ones also choose paths.
+#: Minwise functions: one bit of each estimates similarity, and all of them choose paths.  Trees
+#: that shared only a few would miss the same pairs, and repeating them would not reach the recall.
 FUNCTIONS = 256
-PATH_FUNCTIONS = 32
 BITS = tuple(f"b{k}" for k in range(FUNCTIONS // 64))
 #: The odd sketch of a set: bit k says whether an odd number of its shingles hash to k.  Two
 #: sketches differ in at most as many bits as their sets differ in shingles, so rejecting by
@@ -78,15 +78,14 @@ def _profile(width: int):
                     places = (distinct % np.uint64(ODD_BITS)).astype(np.int64)
                     odd[i] = np.packbits((np.bincount(places, minlength=ODD_BITS) & 1).astype(np.uint8))
                 filled = np.flatnonzero(counts)
-                paths = np.zeros((n, PATH_FUNCTIONS), dtype=np.int32)
+                paths = np.zeros((n, FUNCTIONS), dtype=np.int32)
                 bits = np.zeros((len(BITS), n), dtype=np.uint64)
                 for k, multiplier in enumerate(_MULTIPLIERS if len(filled) else ()):
                     least = mix64(np.minimum.reduceat(shingles * multiplier, starts[filled]))
                     bits[k // 64, filled] |= (least & np.uint64(1)) << np.uint64(k % 64)
-                    if k < PATH_FUNCTIONS:
-                        paths[filled, k] = (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                    paths[filled, k] = (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 empty = counts == 0
-                lists = pa.FixedSizeListArray.from_arrays(pa.array(paths.ravel()), PATH_FUNCTIONS).cast(pa.list_(pa.int32()))
+                lists = pa.FixedSizeListArray.from_arrays(pa.array(paths.ravel()), FUNCTIONS).cast(pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, n), pa.array(sizes),
                      *(pa.array(p.view(np.int64), mask=empty) for p in prints), lists,
@@ -114,7 +113,7 @@ def trees_for(recall: float, threshold: float = THRESHOLD, depth: int = MAX_DEPT
 def _children(node: Column, threshold: float) -> Column:
     """The children of ``node`` that a class goes on to, by its minwise values."""
     def child(draw: int) -> Column:
-        place = F.pmod(F.xxhash64(node, F.lit(draw)), F.lit(PATH_FUNCTIONS)).cast("int")
+        place = F.pmod(F.xxhash64(node, F.lit(draw)), F.lit(FUNCTIONS)).cast("int")
         return F.xxhash64(node, place, F.element_at("paths", place + 1))
 
     second = F.pmod(F.xxhash64(node, F.lit(0)), F.lit(1000)) < int(1000 * (1 / threshold - 1))

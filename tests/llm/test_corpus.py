@@ -12,6 +12,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoplytics.llm import (contamination, lengths, link_graph, near_duplicates, packing, quality, suffix_tree, token_files,
@@ -161,6 +162,19 @@ def test_near_duplicates(docs, none, width):
     assert left.columns == docs.columns and left.count() == len(set(low.values()))
 
 
+def test_trees_reach_their_recall_at_the_greatest_depth(spark):
+    n, threshold = 5_000, near_duplicates.THRESHOLD
+    value = lambda k: F.when(F.pmod(F.xxhash64("pair", k), F.lit(1000)) < int(1000 * threshold), k).otherwise(-1 - F.col("side"))
+    sides = spark.range(n).select(F.col("id").alias("pair"), F.explode(F.array(F.lit(0), F.lit(1))).alias("side"))
+    sides = sides.withColumn("paths", F.transform(F.sequence(F.lit(0), F.lit(near_duplicates.FUNCTIONS - 1)), value)).repartition(8).cache()
+    nodes = sides.withColumn("node", F.explode(F.array(*[F.xxhash64(F.lit(f"tree {t}")) for t in range(near_duplicates.trees_for(near_duplicates.RECALL))])))
+    for _ in range(near_duplicates.MAX_DEPTH):
+        nodes = nodes.select("pair", "side", "paths", F.explode(near_duplicates._children(F.col("node"), threshold)).alias("node"))
+    met = nodes.groupBy("pair", "node").agg(F.count_distinct("side").alias("sides")).where("sides = 2").select("pair").distinct().count()
+    sides.unpersist()
+    assert met / n > 0.997
+
+
 def test_embedding_links(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(6, 16))
