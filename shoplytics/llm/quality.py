@@ -79,6 +79,16 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=["doc_id", "label", "features"])
 
 
+def _raw_scores(weights: np.ndarray):
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in text_slices(batch.column("text")):
+                raw = style_features(data, offsets) @ weights
+                yield pa.RecordBatch.from_arrays([batch.column("label").slice(first, len(raw)), pa.array(raw)], names=["label", "raw"])
+
+    return score
+
+
 def preference_pairs(labelled: DataFrame, per_document: int = PAIRS_PER_DOCUMENT) -> DataFrame:
     """Pair every good document (label 1) with ``per_document`` bad ones.
 
@@ -128,8 +138,9 @@ class StyleModel:
 def learn_quality(docs: DataFrame, labels: DataFrame) -> StyleModel:
     """Learn from the documents that ``labels`` marks in ``quality`` (1 good, 0 bad).
 
-    The cut lies at the quantile of the learned scores that equals the share of bad
-    documents among the labelled ones.  Without both kinds every text scores the cut and
+    Weights are learned from a sample.  The cut lies at the quantile of the scores of all
+    labelled documents not held out that equals the share of bad ones among them, to a
+    millionth of their number.  Without both kinds every text scores the cut and
     is kept.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -140,8 +151,12 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> StyleModel:
         if bad in (0, n):
             return StyleModel(np.zeros(FEATURES), 0.0)
         weights = learn_preferences(preference_pairs(sample))
-        raw = F.aggregate(F.zip_with("features", F.lit(weights.tolist()), lambda x, w: x * w), F.lit(0.0), lambda total, x: total + x)
-        return StyleModel(weights, sample.agg(F.percentile(raw, F.lit((bad - 0.5) / (n - 1)))).first()[0])
+        labelled = labelled_sample(docs, labels, "quality", None)
+        scores = scratch.save(labelled.mapInArrow(_raw_scores(weights), "label int, raw double"))
+        n, bad = scores.agg(F.count("*"), F.count(F.when(F.col("label") == 0, 1))).first()
+        # halfway between the last score below the cut and the first above it
+        around = scores.agg(F.percentile_approx("raw", [(bad - 0.5) / n, (bad + 0.5) / n], 1_000_000)).first()[0]
+        return StyleModel(weights, sum(around) / 2)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -226,6 +226,14 @@ def test_every_context_has_its_own_next_words(spark):
     assert all(r.score > -2.5 > r.base_score for r in suffix_tree.text_likelihoods(asked, training).collect())
 
 
+def test_quality_cut_covers_all_labelled_documents(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(quality, "LABELLED_DOCUMENTS", 100)
+    docs, labels = (spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")) for name in ("documents", "labels"))
+    known = labels.where("quality is not null").where(~held_out()).join(docs.select("doc_id"), "doc_id")
+    rejected = score_texts(docs, quality.learn_quality(docs, labels)).where("predicted = 0").join(known, "doc_id").count()
+    assert known.count() > 200 and rejected == known.where("quality = 0").count()
+
+
 @pytest.mark.parametrize("learn, label", [(quality.learn_quality, "quality"), (toxicity.learn_toxicity, "toxic")])
 def test_classifiers_on_held_out_documents(spark, data_dir, docs, none, learn, label):
     table = lambda name: spark.read.parquet(os.path.join(data_dir.replace("sf0.01", "sf0.1"), f"{name}.parquet"))
