@@ -20,8 +20,8 @@ RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org
          ("allow", "com/fr/"), ("block", "com/de/"))
 
 DAMPING = 0.7
-#: What is left to spread after this many steps is 0.7 ** 12, about one percent.
-STEPS = 12
+#: Scores have settled when none grows by more than this share between two saved tables.
+SETTLED = 0.01
 #: Steps between two saved tables.
 SAVE_EVERY = 4
 #: A host is blocked when trust makes up less than this share of trust and distrust.
@@ -73,21 +73,27 @@ def _shares(edges: DataFrame, source: str, target: str, kind: str) -> DataFrame:
                                             (F.col("links") / F.col("total")).alias("share"))
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, scratch: Scratch, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
+def propagate(edges: DataFrame, seeds: DataFrame, scratch: Scratch, damping: float = DAMPING) -> DataFrame:
     """Personalised PageRank of every host reached: ``kind``, ``host``, ``score``.
 
     ``seeds`` has ``kind`` (trust or distrust), ``host`` and ``weight``, which sums to 1 per
-    kind.  Trust follows the links, distrust goes against them.
+    kind.  Trust follows the links, distrust goes against them.  Steps are repeated until no
+    new host is reached and all scores have settled; they only grow, so small ones count too.
     """
     flows = scratch.save(_shares(edges, "source", "target", "trust").union(_shares(edges, "target", "source", "distrust")))
     restart = seeds.select("kind", "host", (F.col("weight") * (1 - damping)).alias("score"))
-    scores = seeds.select("kind", "host", F.col("weight").alias("score"))
-    for step in range(1, steps + 1):
-        moved = scores.join(flows, ["kind", "host"]).groupBy("kind", F.col("to").alias("host")).agg((damping * F.sum(F.col("score") * F.col("share"))).alias("score"))
-        scores = moved.union(restart).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if step % SAVE_EVERY == 0:
-            scores = scratch.save(scores)
-    return scores
+    saved = scores = scratch.save(restart)
+    while True:
+        for _ in range(SAVE_EVERY):
+            moved = scores.join(flows, ["kind", "host"]).groupBy("kind", F.col("to").alias("host")).agg((damping * F.sum(F.col("score") * F.col("share"))).alias("score"))
+            scores = moved.union(restart).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = scratch.save(scores)
+        grown = scores.join(saved.withColumnRenamed("score", "old"), ["kind", "host"], "left").where(F.col("old").isNull() | (F.col("score") > F.col("old") * (1 + SETTLED)))
+        settled = grown.isEmpty()
+        scratch.drop(saved)
+        if settled:
+            return scores
+        saved = scores
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:

@@ -204,6 +204,13 @@ def test_url_rules_and_propagation(spark):
                    ("", "", None, "allow"), ("", "", None, "allow"), ("", "", None, "allow")]
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    urls = [f"http://h{k}.net/" for k in range(15)] + ["http://x.com/de/1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    links = spark.createDataFrame(list(zip(urls, urls[1:])), "source_url string, target_url string")
+    assert {r.verdict for r in link_graph.judge_urls(pages, links).collect()} == {"block"}
+
+
 def test_likelihoods(docs, none):
     words = [re.findall(r"[^\x20\x09-\x0D]+", (r.text or "").lower()) for r in docs.collect()]
     seen = collections.Counter(w for ws in words for w in ws)
