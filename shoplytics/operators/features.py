@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions.columns import count_when, normalized_age, normalized_gender
-from shoplytics.schemas import COUNT_FEATURES, FEATURES, PROFILE_FEATURES
+from shoplytics.schemas import COUNT_FEATURES, FEATURES, PROFILE_FEATURES, PURCHASE, SALE_DAY
 
 ACTION_FEATURES = (("one_clicks", 0), ("shopping_carts", 1), ("purchase_times", 2),
                    ("favourite_times", 3))
@@ -54,6 +54,12 @@ def pair_activity(log: DataFrame, approx: bool = False, lg_k: int = 14) -> DataF
                       *[F.col(c).cast("bigint").alias(c) for c in COUNT_FEATURES])
 
 
+def sale_day_pairs(log: DataFrame, day: int = SALE_DAY) -> DataFrame:
+    """Each user and merchant (``merchant_id``) with a purchase on ``day``, once."""
+    return (log.where((F.col("time_stamp") == day) & (F.col("action_type") == PURCHASE) & F.col("seller_id").isNotNull())
+               .select("user_id", F.col("seller_id").alias("merchant_id")).distinct())
+
+
 def user_codes(info: DataFrame) -> DataFrame:
     """One row per user: largest normalized age and gender code over the user's rows."""
     return info.groupBy("user_id").agg(

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from shoplytics.plans import (demographics, features, lines, models, profiling, rankings, rebalance,
-                              streaming)
+from shoplytics.plans import (customers, demographics, features, imports, lines, models, profiling, rankings,
+                              rebalance, streaming)
 
 JOBS = {
     "hot_items": rankings.hot_items,
@@ -57,6 +57,12 @@ JOBS = {
     "buyer_shares_from_lines": lines.buyer_shares_from_lines,
     "buyer_counts_from_lines": lines.buyer_counts_from_lines,
     "load_log_lines": lines.load_log_lines,
+    "import_csv_files": imports.import_csv_files,
+    "import_log_files": imports.import_log_files,
+    "items_bought_together": customers.items_bought_together,
+    "repeat_purchase_cohorts": customers.repeat_purchase_cohorts,
+    "customer_segments": customers.customer_segments,
+    "recommend_merchants": customers.recommend_merchants,
     "undersample_train": rebalance.undersample_train,
     "minority_neighbours": rebalance.minority_neighbours,
     "smote_oversample": rebalance.smote_oversample,
@@ -69,6 +75,7 @@ JOBS = {
     "rf_oversampled_predictions": models.rf_oversampled_predictions,
     "gbt_oversampled_predictions": models.gbt_oversampled_predictions,
     "repeat_buyer_run": models.repeat_buyer_run,
+    "score_new_buyers": models.score_new_buyers,
     "score_test_pairs_upsert": models.score_test_pairs_upsert,
     "repeat_buyer_evaluation": models.repeat_buyer_evaluation,
     "streaming_hot_items": streaming.streaming_hot_items,
