@@ -21,17 +21,23 @@ def held_out(id_col: str = "doc_id", folds: int = HELD_OUT_FOLDS, fold: int = 0)
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, most: int | None) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` (0 or 1) of about ``most`` labelled documents at most.
+def known_labels(labels: DataFrame, label_col: str) -> DataFrame:
+    """``doc_id`` and ``label`` (0 or 1) of the documents to learn from.
 
-    Without ``most`` all of them are taken.  Beyond that number a document is taken by the hash of its id, so the sample is the same
-    on every run.  Documents without a label, and those held out, are never taken; of
-    repeated label rows the highest label counts.
+    Rows without a label and documents held out are left out; of repeated rows the highest
+    label counts.
     """
-    known = (labels.where(F.col(label_col).isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
-             .groupBy("doc_id").agg(F.max(label_col).cast("int").alias("label")))
-    if most is None:
-        return docs.select("doc_id", "text").join(known, "doc_id")
+    return (labels.where(F.col(label_col).isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
+            .groupBy("doc_id").agg(F.max(label_col).cast("int").alias("label")))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, most: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of about ``most`` documents with ``known_labels`` at most.
+
+    Beyond that number a document is taken by the hash of its id, so the sample is the same on
+    every run.
+    """
+    known = known_labels(labels, label_col)
     share = min(1.0, most / max(known.count(), 1))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     # bounded by ``most`` rows of two numbers

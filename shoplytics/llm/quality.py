@@ -18,8 +18,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplytics.llm.classifiers import held_out, labelled_sample, score_texts
-from shoplytics.llm.words import text_slices, word_hashes
+from shoplytics.llm.classifiers import held_out, known_labels, labelled_sample, score_texts
+from shoplytics.llm.words import PIECE_BYTES, text_slices, word_hashes
 from shoplytics.session import Scratch
 from shoplytics.sources.tables import table_path
 
@@ -52,13 +52,14 @@ def style_features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     texts = len(offsets) - 1
     out = np.zeros((texts, FEATURES))
     lengths = np.diff(offsets)
-    if len(data) > 1:
-        group = _GROUP_OF[data]
-        row = np.repeat(np.arange(texts), lengths)
+    counts = np.zeros(texts * _N * _N, dtype=np.int64)
+    for first in range(0, len(data) - 1, PIECE_BYTES):
+        group = _GROUP_OF[data[first:first + PIECE_BYTES + 1]]
+        row = np.repeat(np.arange(texts), np.diff(np.clip(offsets, first, first + len(group))))
         same = row[1:] == row[:-1]
         pair = (row[1:] * _N * _N + group[:-1] * _N + group[1:])[same]
-        counts = np.bincount(pair, minlength=texts * _N * _N).reshape(texts, -1)
-        out[:, :_N * _N] = np.sqrt(counts / np.maximum(lengths - 1, 1)[:, None])
+        counts += np.bincount(pair, minlength=len(counts))
+    out[:, :_N * _N] = np.sqrt(counts.reshape(texts, -1) / np.maximum(lengths - 1, 1)[:, None])
     words, per_text = word_hashes(data, offsets)
     out[:, -4] = np.log1p(lengths) / 10
     out[:, -3] = np.log1p(lengths / np.maximum(per_text, 1)) / 5
@@ -84,7 +85,7 @@ def _raw_scores(weights: np.ndarray):
         for batch in batches:
             for first, data, offsets in text_slices(batch.column("text")):
                 raw = style_features(data, offsets) @ weights
-                yield pa.RecordBatch.from_arrays([batch.column("label").slice(first, len(raw)), pa.array(raw)], names=["label", "raw"])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(raw)), pa.array(raw)], names=["doc_id", "raw"])
 
     return score
 
@@ -151,8 +152,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> StyleModel:
         if bad in (0, n):
             return StyleModel(np.zeros(FEATURES), 0.0)
         weights = learn_preferences(preference_pairs(sample))
-        labelled = labelled_sample(docs, labels, "quality", None)
-        scores = scratch.save(labelled.mapInArrow(_raw_scores(weights), "label int, raw double"))
+        # texts are scored where they are read; only scores meet the labels
+        scores = docs.select("doc_id", "text").mapInArrow(_raw_scores(weights), f"doc_id {kind}, raw double")
+        scores = scratch.save(scores.join(known_labels(labels, "quality"), "doc_id"))
         n, bad = scores.agg(F.count("*"), F.count(F.when(F.col("label") == 0, 1))).first()
         # halfway between the last score below the cut and the first above it
         around = scores.agg(F.percentile_approx("raw", [(bad - 0.5) / n, (bad + 0.5) / n], 1_000_000)).first()[0]

@@ -17,6 +17,8 @@ import pyarrow as pa
 
 #: Texts are hashed in slices of about this many bytes, so working arrays stay small.
 SLICE_BYTES = 1 << 20
+#: Steps that need many bytes of memory per byte of text take about this much at once.
+PIECE_BYTES = 1 << 18
 
 _PRIME = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
@@ -86,26 +88,54 @@ def word_starts(kept: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def _pieces(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut a run of texts into pieces of about ``PIECE_BYTES`` that hold whole words."""
+    first = 0
+    while len(data) - first > PIECE_BYTES:
+        last = first + PIECE_BYTES
+        k = np.searchsorted(offsets, last)
+        limit = int(offsets[k]) if k < len(offsets) else len(data)
+        while last < limit:
+            gap = np.flatnonzero(table[data[last:min(last + 4096, limit)]] == 0)
+            if len(gap):
+                last += int(gap[0])
+                break
+            last = min(last + 4096, limit)
+        yield first, last
+        first = last
+    yield first, len(data)
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray,
                 table: np.ndarray = SPACED, opening: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a run of texts, and the number of words of each text.
 
     ``table`` says which bytes separate words; A-Z count as a-z.  With ``opening`` only that
-    many first bytes of each word count, so words of one stem share their hash.
+    many first bytes of each word count, so words of one stem share their hash.  Long texts
+    are hashed piece by piece, so apart from the result the memory needed is bounded.
     """
-    n = len(data)
-    values = table[data]
+    starts, hashes = [], []
+    for first, last in _pieces(data, offsets, table):
+        inside = offsets[np.searchsorted(offsets, first):np.searchsorted(offsets, last)] - first
+        found, values = _piece_hashes(table[data[first:last]], np.append(inside, last - first), opening)
+        starts.append(found + first)
+        hashes.append(values)
+    return np.concatenate(hashes), np.diff(np.searchsorted(np.concatenate(starts), offsets))
+
+
+def _piece_hashes(values: np.ndarray, offsets: np.ndarray, opening: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a piece begin, and their hashes."""
+    n = len(values)
     starts = word_starts(values != 0, offsets)
     if len(starts) == 0:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets) - 1, np.int64)
+        return starts, np.zeros(0, np.uint64)
     up, down = _tables(max(n - 1, 1).bit_length())
     if opening:
         place = np.arange(n)  # within the word; before the first word all values are 0 anyway
         place[starts[0]:] -= np.repeat(starts, np.diff(np.append(starts, n)))
         values[place >= opening] = 0
     values *= up[:n]
-    hashes = mix64(np.add.reduceat(values, starts) * down[starts])
-    return hashes, np.diff(np.searchsorted(starts, offsets))
+    return starts, mix64(np.add.reduceat(values, starts) * down[starts])
 
 
 def shingle_hashes(words: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
