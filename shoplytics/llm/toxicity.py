@@ -24,11 +24,14 @@ from shoplytics.sources.tables import table_path
 
 #: Labelled documents to learn from at most.
 LABELLED_DOCUMENTS = 20_000
-#: Terms are hashed to this many numbers; the ones most related to the label are learned.
+#: Terms are hashed to this many numbers.  Learned are the terms most related to the label, and as
+#: many of the most frequent ones: a term can tell nothing alone and much together with another.
 BUCKETS = 1 << 20
 TERMS = 1024
 #: A term must occur in this many labelled documents.
 LEAST_DOCUMENTS = 5
+#: Chi-square that one unrelated term in a thousand exceeds; terms below it are not called related.
+CHANCE = 10.83
 FACTORS = 4
 #: Besides whole words, their first bytes are terms, which inflected and joined words share.
 OPENINGS = (None, 4, 6, 8)
@@ -81,7 +84,8 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def telling_terms(labelled: DataFrame, most: int = TERMS, least_documents: int = LEAST_DOCUMENTS) -> list[str]:
-    """The terms whose presence depends most on the label, by the chi-square statistic."""
+    """``most`` terms whose presence depends most on the label, by the chi-square statistic, and
+    as many that are in the most documents without being in nearly all."""
     n, positive = labelled.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     if positive in (0, n):
         return []
@@ -89,8 +93,10 @@ def telling_terms(labelled: DataFrame, most: int = TERMS, least_documents: int =
         F.count("*").alias("d"), F.sum("label").alias("p"))
     expected = F.col("d") * positive / n
     related = (F.col("p") - expected) ** 2 / (expected * (1 - positive / n) * (1 - F.col("d") / (n + 1)))
-    rows = (seen.where(F.col("d") >= least_documents).orderBy(related.desc(), "term").limit(most).select("term").collect())
-    return [row.term for row in rows]
+    seen = seen.where((F.col("d") >= least_documents) & (F.col("d") <= n - least_documents)).select("term", related.alias("related"), F.least("d", n - F.col("d")).alias("spread"))
+    telling = seen.where(F.col("related") > CHANCE).orderBy(F.desc("related"), "term").limit(most).select("term").collect()
+    frequent = seen.orderBy(F.desc("spread"), "term").limit(most).select("term").collect()
+    return list(dict.fromkeys(row.term for row in telling + frequent))
 
 
 def learn_terms(labelled: DataFrame) -> TermModel:
