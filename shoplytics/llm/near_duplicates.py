@@ -29,8 +29,8 @@ from shoplytics.sources.tables import table_path
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 RECALL = 0.999
-#: Nodes of at most this many classes are compared exhaustively.
-SMALL_NODE = 24
+#: Nodes are compared exhaustively when at most this many classes are outside their largest group.
+FEW_OTHERS = 64
 MAX_DEPTH = 5
 
 #: Minwise functions: one bit of each estimates similarity, and all of them choose paths.  Trees
@@ -46,8 +46,9 @@ SKETCH = ("n_shingles", *BITS, *ODD)
 #: How many standard deviations the number of differing bits may lie above the one expected
 #: at the threshold before a pair is given up unconfirmed.
 DEVIATIONS = 4.75
-#: Rounds of comparing with pivots; the exhaustive comparison settles what they leave.
-PIVOT_ROUNDS = 3
+#: Comparing with pivots ends after this many rounds, or when a round joins fewer than one class in
+#: a thousand; the exhaustive comparison settles what they leave.
+PIVOT_ROUNDS = 10
 
 _MULTIPLIERS = mix64(np.arange(1000, 1000 + FUNCTIONS, dtype=np.uint64)) | np.uint64(1)
 #: Bits in the filter that tells scans which documents are candidates; its size is fixed.
@@ -202,13 +203,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thresho
         roots = F.array(*[F.xxhash64(F.lit(f"tree {t}")) for t in range(trees_for(recall, threshold))])
         starts = F.flatten(F.transform(roots, lambda root: _children(root, threshold)))
         members = described.select("id", *SKETCH, F.explode(starts).alias("node"))
-        members = scratch.save(_mixed(members.withColumn("g", F.col("id"))).drop("n"))
+        members = scratch.save(_mixed(members.withColumn("g", F.col("id"))))
 
         # Join large groups of near copies by comparing each class with one pivot per node.
         # Every round takes other pivots and only compares classes that are still apart.
         links = groups = None
         for turn in range(PIVOT_ROUNDS):
-            grouped = members if groups is None else _mixed(_regrouped(members, groups)).drop("n")
+            grouped = members if groups is None else _mixed(_regrouped(members, groups))
             pivots = grouped.groupBy("node").agg(F.min_by(F.struct("id", "g", *SKETCH), F.xxhash64("id", "node", F.lit(turn))).alias("p"))
             pivots = pivots.select("node", "p.*")
             near = (grouped.alias("m").join(pivots.alias("p"), F.col("m.node") == F.col("p.node"))
@@ -219,22 +220,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thresho
                 break
             sets = scratch.save(_shingle_sets(near.select(F.col("a").alias("id")).union(near.select("b")), docs, shingle_words))
             found = scratch.save(_confirmed(near, sets, percent))
-            if found.isEmpty():
+            joined = found.count()
+            if joined == 0:
                 break
             links = found if links is None else links.union(found)
             groups = scratch.save(connected_components(links, scratch))
+            if joined * 1000 < described.count():
+                break
 
         grouped = members if groups is None else _regrouped(members, groups)
         pairs = None
         for depth in range(1, MAX_DEPTH + 1):
-            grouped = scratch.save(_mixed(grouped))
+            grouped = scratch.save(_with_largest_group(grouped))
             last = depth == MAX_DEPTH
-            near = grouped if last else grouped.where(F.col("n") <= SMALL_NODE)
-            found = (near.alias("x").join(near.alias("y"), (F.col("x.node") == F.col("y.node")) & (F.col("x.id") < F.col("y.id"))
-                                          & (F.col("x.g") != F.col("y.g")) & _may_link("x", "y", percent))
-                     .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
+            near = grouped if last else grouped.where(F.col("others") <= FEW_OTHERS)
+            # each pair of different groups has a member outside the largest one
+            found = (near.alias("x").join(near.where("g != largest").alias("y"), (F.col("x.node") == F.col("y.node")) & (F.col("x.g") != F.col("y.g"))
+                                          & ((F.col("x.g") == F.col("x.largest")) | (F.col("x.id") < F.col("y.id"))) & _may_link("x", "y", percent))
+                     .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")))
             pairs = found if pairs is None else pairs.union(found)
-            large = grouped.where(F.col("n") > SMALL_NODE)
+            large = grouped.where(F.col("others") > FEW_OTHERS)
             if last or large.isEmpty():
                 break
             grouped = (large.join(described.select("id", "paths"), "id")
@@ -256,9 +261,17 @@ def _regrouped(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _mixed(members: DataFrame) -> DataFrame:
-    """Members of nodes that hold more than one group, with the node's size ``n``."""
-    sizes = members.groupBy("node").agg(F.count("*").alias("n"), F.min("g").alias("low"), F.max("g").alias("high"))
-    return members.join(sizes.where("low != high").select("node", "n"), "node")
+    """Members of nodes that hold more than one group."""
+    ends = members.groupBy("node").agg(F.min("g").alias("low"), F.max("g").alias("high"))
+    return members.join(ends.where("low != high").select("node"), "node")
+
+
+def _with_largest_group(members: DataFrame) -> DataFrame:
+    """Members of nodes that hold more than one group, with the ``largest`` and how many are in ``others``."""
+    sizes = members.groupBy("node", "g").agg(F.count("*").alias("n")).groupBy("node").agg(
+        F.sum("n").alias("all"), F.max(F.struct("n", "g")).alias("top"))
+    sizes = sizes.select("node", F.col("top.g").alias("largest"), (F.col("all") - F.col("top.n")).alias("others"))
+    return members.join(sizes.where("others > 0"), "node")
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

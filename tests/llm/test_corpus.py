@@ -11,12 +11,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoplytics.llm import (contamination, lengths, link_graph, near_duplicates, packing, quality, suffix_tree, token_files,
-                            toxicity, vectors)
+                            toxicity, vectors, words)
 from shoplytics.llm.classifiers import filter_texts, held_out, score_texts
 from shoplytics.llm.tokenizer import TextEncoder, vocabulary_path
 
@@ -253,3 +254,53 @@ def test_classifiers_on_held_out_documents(spark, data_dir, docs, none, learn, l
     assert filter_texts(docs, model, 1).count() == sum(r.predicted for r in scores)
     without = learn(none, table("labels"))  # nothing to learn from
     assert score_texts(docs, without).count() == docs.count()
+
+
+def test_terms_that_matter_only_together(spark):
+    """Made-up texts: toxic if exactly one of two common words is there, so neither tells anything alone."""
+    rng = random.Random(6)
+    rows, labels = [], []
+    for i in range(6000):
+        a, b = rng.random() < 0.5, rng.random() < 0.5
+        words = [f"w{rng.randrange(3000)}x" for _ in range(20)] + ["insult"] * a + ["people"] * b
+        rng.shuffle(words)
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(a != b)))
+    docs, labels = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
+    scored = score_texts(docs, toxicity.learn_toxicity(docs, labels)).join(labels, "doc_id").where(held_out())
+    assert scored.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0] >= 0.95
+
+
+def test_long_texts_are_hashed_like_short_ones(monkeypatch):
+    texts = pa.array([" ".join(WORDS * 9), "", "x" * 500, "a  b", None])
+
+    def hashes():
+        return [np.concatenate([words.word_hashes(data, offsets, table, opening)[k] for _, data, offsets in words.text_slices(texts)])
+                for table in (words.SPACED, words.ALPHANUMERIC) for opening in (None, 4) for k in (0, 1)]
+
+    whole = hashes()
+    monkeypatch.setattr(words, "PIECE_BYTES", 50)
+    assert all(np.array_equal(a, b) for a, b in zip(whole, hashes()))
+
+
+def test_family_around_the_threshold_with_a_shared_passage(spark):
+    """Made-up texts: versions of one text, some just above and some just below the threshold, and others that share a passage."""
+    rng = random.Random(9)
+    base, passage = [f"b{i}" for i in range(100)], [f"p{i}" for i in range(60)]
+    texts = []
+    for _ in range(400):
+        version = list(base)
+        for _ in range(rng.randrange(4)):
+            version[rng.randrange(100)] = f"v{rng.randrange(10**6)}"
+        texts.append(version)
+    texts += [passage + [f"o{rng.randrange(10**6)}" for _ in range(40)] for _ in range(200)]
+    sets = [{tuple(t[i:i + 4]) for i in range(len(t) - 3)} for t in texts]
+    component = list(range(len(texts)))
+    for i, j in ((i, j) for i in range(len(texts)) for j in range(i)):
+        common = len(sets[i] & sets[j])
+        if 100 * common >= 80 * (len(sets[i]) + len(sets[j]) - common) and component[i] != component[j]:
+            low, high = sorted((component[i], component[j]))
+            component = [low if c == high else c for c in component]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, 4).collect()}
+    assert got == dict(enumerate(component))
