@@ -30,7 +30,7 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 RECALL = 0.999
 #: Nodes are compared exhaustively when at most this many classes are outside their largest group.
-FEW_OTHERS = 64
+FEW_OTHERS = 1024
 MAX_DEPTH = 5
 
 #: Minwise functions: one bit of each estimates similarity, and all of them choose paths.  Trees
@@ -242,8 +242,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thresho
             large = grouped.where(F.col("others") > FEW_OTHERS)
             if last or large.isEmpty():
                 break
-            grouped = (large.join(described.select("id", "paths"), "id")
-                       .select("id", *SKETCH, "g", F.explode(_children(F.col("node"), threshold)).alias("node")))
+            grouped = scratch.save(large.join(described.select("id", "paths"), "id")
+                                   .select("id", *SKETCH, "g", F.explode(_children(F.col("node"), threshold)).alias("node")))
         pairs = scratch.save(pairs.distinct())
         sets = scratch.save(_shingle_sets(pairs.select(F.col("a").alias("id")).union(pairs.select("b")), docs, shingle_words))
         found = _confirmed(pairs, sets, percent)
