@@ -22,6 +22,24 @@ def stage_deliveries(df: DataFrame, order_by: str, path: str, files: int = 8,
     return path
 
 
+def deliver_in_order(df: DataFrame, order_by: str, path: str, shares: tuple[float, ...], file_rows: int = 2_000_000) -> int:
+    """Write ``df`` as deliveries of consecutive ``order_by`` ranges, one after another.
+
+    ``shares`` says after which part of the rows a new delivery begins.  A file stream reads older
+    files first, so it gets the deliveries in this order.  All have the same number of files,
+    about one per ``file_rows`` rows of the largest; returns that number.
+    """
+    cuts, rows = df.agg(F.percentile_approx(order_by, list(shares), 100_000), F.count(order_by)).first()
+    cuts = [None, *sorted(set(cuts or [])), None]
+    largest = max(b - a for a, b in zip((0.0, *shares), (*shares, 1.0)))
+    files = max(1, round(rows * largest / file_rows))
+    for after, last in zip(cuts, cuts[1:]):
+        part = df if after is None else df.where(F.col(order_by) > after)
+        part = part if last is None else part.where(F.col(order_by) <= last)
+        part.repartitionByRange(files, order_by).sortWithinPartitions(order_by).write.mode("append").parquet(path)
+    return files
+
+
 def read_deliveries(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
     """A file stream over a folder of Parquet deliveries, a few files per micro-batch."""
     return (spark.readStream.schema(schema)

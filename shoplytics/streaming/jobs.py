@@ -181,9 +181,9 @@ def hot_items_late_drop(spark: SparkSession, source: str, state_dir: str, day: i
                         files_per_batch: int = 1) -> VersionedTable:
     """Sale-day item ranking that stops accepting rows arriving too late.
 
-    Day codes become event dates of ``year``; the watermark trails the latest day seen
-    by ``allowed_lateness_days``, and rows older than it are dropped by the state
-    store (their day's state is evicted too).  Item scores are merged per batch.
+    Day codes become event dates of ``year``; rows of days more than ``allowed_lateness_days``
+    before the latest day seen are dropped by the state store (their day's state is evicted
+    too).  Item scores are merged per batch.
     """
     log = read_deliveries(spark, source, USER_LOG, files_per_batch)
     def as_event_time(mmdd):
@@ -197,7 +197,8 @@ def hot_items_late_drop(spark: SparkSession, source: str, state_dir: str, day: i
                     F.col("action_type").isNotNull() & F.col("item_id").isNotNull()
                     ).otherwise(F.lit(False))
     rows = (log.withColumn("event_time", as_event_time(F.col("time_stamp")))
-               .withWatermark("event_time", f"{allowed_lateness_days} days")
+               # Spark also drops rows exactly at the watermark
+               .withWatermark("event_time", f"{allowed_lateness_days + 1} days")
                .where(wanted))
     scores = rows.groupBy("event_time", "item_id").agg(
         F.sum("action_type").cast("bigint").alias("score"))

@@ -10,9 +10,10 @@ from shoplytics.operators import lines as LN
 from shoplytics.operators import rankings as RK
 from shoplytics.operators import demographics as D
 from shoplytics.schemas import USER_LOG
+from shoplytics.plans.streaming import streaming_hot_items, streaming_hot_items_late_drop
 from shoplytics.sources.tables import read_table
 from shoplytics.streaming import jobs
-from shoplytics.streaming.common import stage_deliveries
+from shoplytics.streaming.common import deliver_in_order, stage_deliveries
 
 
 def _same(a, b):
@@ -99,3 +100,24 @@ def test_late_rows_are_dropped_only_beyond_the_lateness(spark, scratch):
                                      allowed_lateness_days=30).read()
     assert {r.item_id: r.score for r in loose.collect()} == {10: 4, 11: 3}
     assert {r.item_id: r.score for r in strict.collect()} == {10: 2, 11: 3}
+
+
+def test_deliveries_are_read_in_order(spark, log, scratch):
+    src = os.path.join(scratch, "source")
+    files = deliver_in_order(log, "log_seq", src, (0.25, 0.5, 0.9), file_rows=20_000)
+    assert files == 2
+    parts = sorted((os.path.join(src, f) for f in os.listdir(src) if f.startswith("part-")), key=os.path.getmtime)
+    ends = [spark.read.parquet(*parts[i:i + files]).agg(F.min("log_seq"), F.max("log_seq")).first() for i in range(0, len(parts), files)]
+    assert len(ends) == 4 and all(a[1] < b[0] for a, b in zip(ends, ends[1:]))
+    assert spark.read.parquet(src).count() == log.count()
+
+
+def test_late_drop_leaves_out_exactly_the_late_rows(spark, log, data_dir):
+    cuts = log.agg(F.percentile_approx("log_seq", [1 - 0.5 ** k for k in range(1, 10)], 100_000)).first()[0]
+    delivery = sum(((F.col("log_seq") > c).cast("int") for c in cuts), F.lit(0))
+    dealt = log.withColumn("delivery", delivery)
+    newer = dealt.where("time_stamp > 1111").agg(F.min("delivery")).first()[0]
+    counted = dealt.where(F.col("delivery") < newer + 2).drop("delivery")
+    got = streaming_hot_items_late_drop(spark, data_dir)
+    _same(got, RK.hot_items(counted))
+    assert got.collect() != streaming_hot_items(spark, data_dir).collect()
