@@ -111,3 +111,58 @@ def segment_buyers(measures: DataFrame, scratch: Scratch, k: int = 5, seed: int
     segment = F.coalesce(*[F.when(F.col("cluster") == r.cluster, i) for i, r in enumerate(order, 1)], F.lit(None)).cast("int")
     found = scratch.save(found.select(*SEGMENT_MEASURES, segment.alias("segment")), keep=True)
     return measures.join(found, list(SEGMENT_MEASURES)).select("user_id", *SEGMENT_MEASURES, "segment")
+
+
+def merchant_sales(log: DataFrame) -> DataFrame:
+    """Visitors, buyers and purchases per merchant and month, with totals over either and both.
+
+    Rows are first summed up per user, so a busy merchant's log is not repeated for each total.
+    """
+    month = F.floor(F.col("time_stamp") / 100).cast("int")
+    users = (log.where(F.col("seller_id").isNotNull() & F.col("time_stamp").isNotNull())
+             .groupBy(F.col("seller_id").alias("merchant_id"), month.alias("month"), "user_id")
+             .agg(F.count(F.when(F.col("action_type") == PURCHASE, 1)).alias("bought")))
+    merchant, month = F.col("merchant_id"), F.col("month")
+    sums = users.groupingSets([[merchant, month], [merchant], [month], []], merchant, month).agg(
+        F.grouping_id().alias("level"), F.count_distinct("user_id").alias("visitors"),
+        F.count_distinct(F.when(F.col("bought") > 0, F.col("user_id"))).alias("buyers"), F.sum("bought").alias("purchases"))
+    level = F.element_at(F.array(*map(F.lit, ("merchant_month", "merchant", "month", "total"))), (F.col("level") + 1).cast("int"))
+    return sums.select(level.alias("level"), "merchant_id", "month", "visitors", "buyers", "purchases", (F.col("buyers") / F.col("visitors")).alias("conversion"))
+
+
+def unfinished_purchases(log: DataFrame) -> DataFrame:
+    """Items in a user's cart or among the favourites that the user has not bought since.
+
+    A purchase settles every wish of the same or an earlier day.  Rows are summed up per day
+    first, so at most one entry per day code comes together for a user and item.
+    """
+    known = log.where(F.col("item_id").isNotNull() & F.col("time_stamp").isNotNull() & F.col("action_type").isNotNull())
+    days = known.where("action_type IN (1, 2, 3)").groupBy("user_id", "item_id", F.col("time_stamp").alias("day")).agg(
+        *[F.count(F.when(F.col("action_type") == code, 1)).alias(name) for name, code in (("carts", 1), ("bought", PURCHASE), ("favourites", 3))])
+    items = days.groupBy("user_id", "item_id").agg(
+        F.max(F.when(F.col("bought") > 0, F.col("day"))).alias("bought_on"), F.collect_list(F.struct("day", "carts", "favourites")).alias("wishes"))
+    wishes = F.filter("wishes", lambda w: (w["carts"] + w["favourites"] > 0) & (F.col("bought_on").isNull() | (w["day"] > F.col("bought_on"))))
+    items = items.withColumn("wishes", wishes).where(F.size("wishes") > 0)
+
+    def total(name):
+        return F.aggregate("wishes", F.lit(0).cast("bigint"), lambda n, w: n + w[name]).alias(name)
+
+    return items.select("user_id", "item_id", total("carts"), total("favourites"), F.array_min("wishes.day").alias("first_day"),
+                        F.array_max("wishes.day").alias("last_day"), F.col("bought_on").isNotNull().alias("bought_before"))
+
+
+def fill_log_gaps(log: DataFrame, columns: tuple[str, ...] = ("cat_id", "seller_id", "brand_id")) -> DataFrame:
+    """Missing ``columns`` taken from the most frequent value of the same item (ties: the smallest).
+
+    Adds ``filled``, the number of columns filled in a row.  Only rows with a gap are joined to
+    the items' values; complete rows are not shuffled.
+    """
+    gap = F.col("item_id").isNotNull() & F.greatest(*[F.col(c).isNull().cast("int") for c in columns]).cast("boolean")
+    filled = log.where(gap)
+    for column in columns:
+        counts = log.where(F.col("item_id").isNotNull() & F.col(column).isNotNull()).groupBy("item_id", column).agg(F.count("*").alias("n"))
+        usual = counts.groupBy("item_id").agg(F.max_by(column, F.struct("n", -F.col(column))).alias(f"usual_{column}"))
+        filled = filled.join(usual, "item_id", "left")
+    count = sum((F.col(c).isNull() & F.col(f"usual_{c}").isNotNull()).cast("int") for c in columns)
+    filled = filled.select(*[F.coalesce(c, f"usual_{c}").alias(c) if c in columns else c for c in log.columns], count.alias("filled"))
+    return log.where(~gap).withColumn("filled", F.lit(0)).unionByName(filled)

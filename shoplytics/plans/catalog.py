@@ -63,6 +63,9 @@ JOBS = {
     "repeat_purchase_cohorts": customers.repeat_purchase_cohorts,
     "customer_segments": customers.customer_segments,
     "recommend_merchants": customers.recommend_merchants,
+    "merchant_sales_report": customers.merchant_sales_report,
+    "unfinished_purchases": customers.unfinished_purchases,
+    "fill_log_gaps": customers.fill_log_gaps,
     "undersample_train": rebalance.undersample_train,
     "minority_neighbours": rebalance.minority_neighbours,
     "smote_oversample": rebalance.smote_oversample,

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplytics.operators import purchases as PU
 from shoplytics.operators.recommend import recommend
-from shoplytics.session import Scratch
-from shoplytics.sources.tables import read_table
+from shoplytics.session import Scratch, work_dir
+from shoplytics.sources.tables import read_table, table_path
 
 
 def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +31,20 @@ def recommend_merchants(spark: SparkSession, data_dir: str, k: int = 10, seed: i
     """Ten merchants for every buyer among those they have not bought from."""
     with Scratch(spark, "recommend") as scratch:
         return recommend(PU.purchases(read_table(spark, data_dir, "user_log"), "seller_id"), scratch, k, seed)
+
+
+def merchant_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors, buyers and purchases of every merchant by month, with all totals."""
+    return PU.merchant_sales(read_table(spark, data_dir, "user_log"))
+
+
+def unfinished_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that users put in the cart or marked as favourite and have not bought since."""
+    return PU.unfinished_purchases(read_table(spark, data_dir, "user_log"))
+
+
+def fill_log_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The log with missing merchants, categories and brands completed, also written as ``user_log``."""
+    path = table_path(out_dir or work_dir(spark, "completed-log"), "user_log")
+    PU.fill_log_gaps(read_table(spark, data_dir, "user_log")).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
