@@ -91,3 +91,50 @@ class VersionedTable:
         marker = self.spark.range(1).select(F.lit(version).cast("int").alias("note"))
         marker.write.mode("overwrite").parquet(f"{self.root}/_commits/version={version}")
         return version
+
+    def paths_after(self, version: int | None) -> list[str]:
+        """Folders of all committed versions later than ``version`` (None: of all), oldest first."""
+        commits = self._commits()
+        if commits is None:
+            return []
+        later = commits if version is None else commits.where(F.col("version") > version)
+        return [f"{self.root}/version={r.version}" for r in later.select("version").distinct().orderBy("version").collect()]
+
+
+class CountTable:
+    """Counts per key that grow batch by batch.
+
+    Each batch writes only its own changes, and reading adds them up.  When the changes hold as
+    many rows as the last summary, or come from ``MAX_CHANGES`` batches, they are folded into a new
+    summary; so a row is rewritten about as often as the table has doubled.  A replayed batch
+    changes nothing, and readers never see half a batch.
+    """
+
+    MAX_CHANGES = 64
+
+    def __init__(self, spark: SparkSession, root: str, keys: tuple[str, ...], counts: tuple[str, ...]):
+        self.spark = spark
+        self.keys, self.counts = keys, counts
+        self.changes = VersionedTable(spark, f"{root.rstrip('/')}/changes")
+        self.summary = VersionedTable(spark, f"{root.rstrip('/')}/summary")
+
+    def read(self) -> DataFrame:
+        """One row per key with the sums over all batches."""
+        summed = self.summary.current_version()
+        paths = self.changes.paths_after(summed)
+        if summed is not None:
+            paths.append(f"{self.summary.root}/version={summed}")
+        if not paths:
+            raise FileNotFoundError(f"{self.changes.root} has no committed batch")
+        return self.spark.read.parquet(*paths).groupBy(*self.keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in self.counts])
+
+    def add(self, changes: DataFrame, batch: int) -> None:
+        """Add the counts of batch ``batch``, a number higher than those of earlier batches."""
+        self.changes.commit(changes.select(*self.keys, *[F.col(c).cast("bigint").alias(c) for c in self.counts]), version=batch)
+        summed = self.summary.current_version()
+        paths = self.changes.paths_after(summed)
+        if len(paths) < 2:
+            return
+        rows = 0 if summed is None else self.summary.read(summed).count()
+        if len(paths) >= self.MAX_CHANGES or self.spark.read.parquet(*paths).count() >= max(rows, 1):
+            self.summary.commit(self.read(), version=batch)

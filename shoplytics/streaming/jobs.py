@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from shoplytics.functions.columns import count_when
 from shoplytics.operators import lines as LN
 from shoplytics.operators.cleaning import age_cohort, known_demographics
+from shoplytics.operators.features import ACTION_FEATURES
 from shoplytics.operators.rankings import top_k
 from shoplytics.schemas import COUNT_FEATURES, LOG_LINES, PURCHASE, SALE_DAY, UNDER_30, USER_LOG
-from shoplytics.sources.sinks import VersionedTable
+from shoplytics.sources.sinks import CountTable, VersionedTable
 from shoplytics.streaming.common import ranked_publisher, read_deliveries, run_to_end
 
 
@@ -101,9 +102,9 @@ PLAIN_COUNTS = ("total_logs", "one_clicks", "shopping_carts", "purchase_times",
 
 
 class PairActivityTables:
-    """The two per-batch tables of the streaming pair activity, read as one table."""
+    """The two count tables of the streaming pair activity, read as one table."""
 
-    def __init__(self, plain: VersionedTable, distinct: VersionedTable):
+    def __init__(self, plain: CountTable, distinct: CountTable):
         self.plain = plain
         self.distinct = distinct
 
@@ -119,58 +120,41 @@ class PairActivityTables:
                                         for n in COUNT_FEATURES])
 
 
-def _replace_rows(table: VersionedTable, batch: DataFrame, batch_id: int) -> None:
-    """New version = previous rows not in ``batch`` (by pair) plus ``batch``."""
-    prev = table.read_before(int(batch_id))
-    merged = batch if prev is None else prev.join(batch.select(*PAIR_KEYS), list(PAIR_KEYS),
-                                                  "left_anti").unionByName(batch)
-    table.commit(merged, version=int(batch_id))
-
-
-def _add_counts(table: VersionedTable, delta: DataFrame, batch_id: int, cols) -> None:
-    """New version = previous counts plus ``delta``, per pair."""
-    prev = table.read_before(int(batch_id))
-    merged = delta if prev is None else prev.unionByName(delta)
-    table.commit(merged.groupBy(*PAIR_KEYS).agg(*[F.sum(c).cast("bigint").alias(c) for c in cols]),
-                 version=int(batch_id))
-
-
 def pair_activity(spark: SparkSession, source: str, state_dir: str,
                   files_per_batch: int = 1) -> PairActivityTables:
     """Pair activity counts updated after each batch, distinct counts exact.
 
-    Two streams over the same deliveries, each with its own checkpoint:
+    Two streams over the same deliveries, each with its own checkpoint and count table:
 
-    * plain counts are a streaming aggregation per pair (update mode); each batch's
-      changed pairs replace their rows in the ``plain`` table;
+    * plain counts of a batch are added up within the batch, so this stream keeps no state;
     * distinct counts come from a streaming de-duplication of (pair, kind, value) keys,
       so Spark's state store remembers every key already seen and a batch only emits
-      first sightings, which are added to the ``distinct`` table.
+      first sightings.
+
+    Both write a batch's changes alone, whatever the size of the tables.
     """
     log = read_deliveries(spark, source, USER_LOG, files_per_batch)
     rows = log.where(F.col("seller_id").isNotNull()).withColumnRenamed("seller_id", "merchant_id")
     has_item = F.col("item_id").isNotNull()
-    plain = rows.groupBy(*PAIR_KEYS).agg(
-        F.count("item_id").cast("bigint").alias("total_logs"),
-        *[count_when(has_item & (F.col("action_type") == c)).cast("bigint").alias(n)
-          for n, c in (("one_clicks", 0), ("shopping_carts", 1), ("purchase_times", 2),
-                       ("favourite_times", 3))])
-    plain_table = VersionedTable(spark, f"{state_dir}/plain")
-    run_to_end(plain.writeStream.outputMode("update")
-               .foreachBatch(lambda b, i: _replace_rows(plain_table, b, i)),
-               f"{state_dir}/checkpoint-plain")
+    plain_table = CountTable(spark, f"{state_dir}/plain", PAIR_KEYS, PLAIN_COUNTS)
+
+    def add_counts(batch: DataFrame, batch_id: int) -> None:
+        plain_table.add(batch.groupBy(*PAIR_KEYS).agg(
+            F.count("item_id").alias("total_logs"),
+            *[count_when(has_item & (F.col("action_type") == code)).alias(name) for name, code in ACTION_FEATURES]), int(batch_id))
+
+    run_to_end(rows.writeStream.foreachBatch(add_counts), f"{state_dir}/checkpoint-plain")
 
     kinds = F.array(*[F.struct(F.lit(name).alias("kind"), F.col(col).cast("bigint").alias("value"))
                       for name, col in DISTINCT_FEATURES])
     keys = (rows.select(*PAIR_KEYS, F.inline(kinds))
                 .where(F.col("value").isNotNull())
                 .dropDuplicates([*PAIR_KEYS, "kind", "value"]))
-    distinct_table = VersionedTable(spark, f"{state_dir}/distinct")
-    names = [n for n, _ in DISTINCT_FEATURES]
+    names = tuple(n for n, _ in DISTINCT_FEATURES)
+    distinct_table = CountTable(spark, f"{state_dir}/distinct", PAIR_KEYS, names)
 
     def add_new_keys(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy(*PAIR_KEYS).agg(*[count_when(F.col("kind") == n).alias(n) for n in names])
-        _add_counts(distinct_table, delta, batch_id, names)
+        distinct_table.add(batch.groupBy(*PAIR_KEYS).agg(*[count_when(F.col("kind") == n).alias(n) for n in names]), int(batch_id))
 
     run_to_end(keys.writeStream.foreachBatch(add_new_keys), f"{state_dir}/checkpoint-distinct")
     return PairActivityTables(plain_table, distinct_table)

@@ -11,6 +11,7 @@ from shoplytics.operators import rankings as RK
 from shoplytics.operators import demographics as D
 from shoplytics.schemas import USER_LOG
 from shoplytics.plans.streaming import streaming_hot_items, streaming_hot_items_late_drop
+from shoplytics.sources.sinks import CountTable
 from shoplytics.sources.tables import read_table
 from shoplytics.streaming import jobs
 from shoplytics.streaming.common import deliver_in_order, stage_deliveries
@@ -51,6 +52,37 @@ def test_pair_activity_survives_restart(spark, log, scratch):
     _same(jobs.pair_activity(spark, src, state).read(), FE.pair_activity(log))
 
 
+def _bytes(path):
+    return sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(path) for f in files if f.endswith(".parquet"))
+
+
+def test_count_table_writes_changes_alone(spark, scratch):
+    table = CountTable(spark, scratch, ("k",), ("n",))
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    table.add(spark.range(100_000).select(F.col("id").alias("k"), F.lit(1).alias("n")), 0)
+    whole = _bytes(scratch)
+    table.add(spark.range(100_000).select(F.col("id").alias("k"), F.lit(1).alias("n")), 1)
+    before = _bytes(scratch)
+    for batch in range(2, 7):
+        for _ in range(2):  # a replayed batch counts once
+            table.add(spark.createDataFrame([(5, 10), (-batch, 1)], "k long, n long"), batch)
+    assert _bytes(scratch) - before < 0.1 * whole
+    got = {r.k: r.n for r in table.read().where("k <= 5").collect()}
+    assert got == {0: 2, 1: 2, 2: 2, 3: 2, 4: 2, 5: 52, -2: 1, -3: 1, -4: 1, -5: 1, -6: 1}
+    assert table.summary.current_version() == 1
+
+
+def test_count_table_folds_many_changes(spark, scratch, monkeypatch):
+    monkeypatch.setattr(CountTable, "MAX_CHANGES", 3)
+    table = CountTable(spark, scratch, ("k",), ("n",))
+    table.add(spark.range(50).select(F.col("id").alias("k"), F.lit(1).alias("n")), 0)
+    for batch in range(1, 6):
+        table.add(spark.createDataFrame([(7, 1)], "k long, n long"), batch)
+    assert table.summary.current_version() == 4
+    assert table.read().agg(F.count("*"), F.sum("n")).first() == (50, 55)
+
+
 def test_buyer_gender_share_and_daily_counts(spark, log, data_dir, scratch):
     info = read_table(spark, data_dir, "user_info")
     src, rest = _two_deliveries(log, "log_seq", scratch)
