@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplytics.operators import campaigns as CA
 from shoplytics.operators import purchases as PU
 from shoplytics.operators.recommend import recommend
 from shoplytics.session import Scratch, work_dir
@@ -48,3 +49,16 @@ def fill_log_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = None
     path = table_path(out_dir or work_dir(spark, "completed-log"), "user_log")
     PU.fill_log_gaps(read_table(spark, data_dir, "user_log")).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def campaign_reach(spark: SparkSession, data_dir: str, most: int = 100) -> DataFrame:
+    """Merchants for a joint campaign, each adding the most buyers not reached before."""
+    with Scratch(spark, "campaign") as scratch:
+        return CA.campaign_reach(read_table(spark, data_dir, "user_log"), scratch, most)
+
+
+def predict_sale_day_buyers(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Who buys on the sale day, predicted from the months before; the model is saved for the next one."""
+    with Scratch(spark, "sale-day") as scratch:
+        return CA.predict_sale_day_buyers(read_table(spark, data_dir, "user_log"), read_table(spark, data_dir, "user_info"), scratch,
+                                          model_path or work_dir(spark, "sale-day-model"))
