@@ -66,6 +66,9 @@ JOBS = {
     "merchant_sales_report": customers.merchant_sales_report,
     "unfinished_purchases": customers.unfinished_purchases,
     "fill_log_gaps": customers.fill_log_gaps,
+    "campaign_reach": customers.campaign_reach,
+    "predict_sale_day_buyers": customers.predict_sale_day_buyers,
+    "crawler_accounts": customers.crawler_accounts,
     "undersample_train": rebalance.undersample_train,
     "minority_neighbours": rebalance.minority_neighbours,
     "smote_oversample": rebalance.smote_oversample,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplytics.operators import campaigns as CA
+from shoplytics.operators import crawlers as CR
 from shoplytics.operators import purchases as PU
 from shoplytics.operators.recommend import recommend
 from shoplytics.session import Scratch, work_dir
@@ -62,3 +63,9 @@ def predict_sale_day_buyers(spark: SparkSession, data_dir: str, model_path: str
     with Scratch(spark, "sale-day") as scratch:
         return CA.predict_sale_day_buyers(read_table(spark, data_dir, "user_log"), read_table(spark, data_dir, "user_info"), scratch,
                                           model_path or work_dir(spark, "sale-day-model"))
+
+
+def crawler_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that act like programs, for rankings and models to leave out."""
+    with Scratch(spark, "crawlers") as scratch:
+        return CR.crawler_accounts(read_table(spark, data_dir, "user_log"), scratch)
