@@ -304,3 +304,14 @@ def test_family_around_the_threshold_with_a_shared_passage(spark):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, 4).collect()}
     assert got == dict(enumerate(component))
+
+
+def test_likelihoods_are_the_same_when_unseen_texts_are_named(spark):
+    texts = [(k, " ".join(f"w{k * j % 13}" for j in range(k % 30))) for k in range(90)] + [(90, None), (None, "w1 w2 new")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    apart = "coalesce(doc_id % 7, 2) = 2"
+    training, unseen = docs.where(f"NOT ({apart})"), docs.where(apart)
+    plain, named = ({r.doc_id: r for r in suffix_tree.text_likelihoods(docs, training, *rest).collect()} for rest in ((), (unseen,)))
+    assert plain.keys() == named.keys()
+    for k, row in plain.items():
+        assert named[k][1:4] == row[1:4] and abs(named[k].base_score - row.base_score) < 1e-6 and abs(named[k].score - row.score) < 1e-6
