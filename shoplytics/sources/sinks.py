@@ -118,15 +118,19 @@ class CountTable:
         self.changes = VersionedTable(spark, f"{root.rstrip('/')}/changes")
         self.summary = VersionedTable(spark, f"{root.rstrip('/')}/summary")
 
-    def read(self) -> DataFrame:
-        """One row per key with the sums over all batches."""
+    def parts(self) -> DataFrame:
+        """The last summary and later changes: a key may have several rows, to be added up."""
         summed = self.summary.current_version()
         paths = self.changes.paths_after(summed)
         if summed is not None:
             paths.append(f"{self.summary.root}/version={summed}")
         if not paths:
             raise FileNotFoundError(f"{self.changes.root} has no committed batch")
-        return self.spark.read.parquet(*paths).groupBy(*self.keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in self.counts])
+        return self.spark.read.parquet(*paths)
+
+    def read(self) -> DataFrame:
+        """One row per key with the sums over all batches."""
+        return self.parts().groupBy(*self.keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in self.counts])
 
     def add(self, changes: DataFrame, batch: int) -> None:
         """Add the counts of batch ``batch``, a number higher than those of earlier batches."""

@@ -101,63 +101,38 @@ DISTINCT_FEATURES = (("unique_item_ids", "item_id"), ("categories", "cat_id"),
 PLAIN_COUNTS = ("total_logs", "one_clicks", "shopping_carts", "purchase_times", "favourite_times")
 
 
-class PairActivityTables:
-    """The two count tables of the streaming pair activity, read as one table."""
+class PairActivityTable:
+    """Counts per pair and combination of item, category and day, read as counts per pair."""
 
-    def __init__(self, plain: CountTable, distinct: CountTable):
-        self.plain = plain
-        self.distinct = distinct
+    def __init__(self, spark: SparkSession, root: str):
+        self.actions = CountTable(spark, root, (*PAIR_KEYS, *[c for _, c in DISTINCT_FEATURES]), PLAIN_COUNTS)
 
     def read(self) -> DataFrame:
-        plain = self.plain.read()
-        try:
-            distinct = self.distinct.read()
-        except FileNotFoundError:
-            return plain.select(*PAIR_KEYS, *[F.lit(0).cast("bigint").alias(n) if n not in PLAIN_COUNTS
-                                              else F.col(n) for n in COUNT_FEATURES])
-        out = plain.join(distinct, list(PAIR_KEYS), "left")
-        return out.select(*PAIR_KEYS, *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n)
-                                        for n in COUNT_FEATURES])
+        return (self.actions.parts().groupBy(*PAIR_KEYS)
+                .agg(*[F.sum(n).alias(n) for n in PLAIN_COUNTS], *[F.size(F.collect_set(c)).alias(n) for n, c in DISTINCT_FEATURES])
+                .select(*PAIR_KEYS, *[F.col(n).cast("bigint").alias(n) for n in COUNT_FEATURES]))
 
 
 def pair_activity(spark: SparkSession, source: str, state_dir: str,
-                  files_per_batch: int = 1) -> PairActivityTables:
+                  files_per_batch: int = 1) -> PairActivityTable:
     """Pair activity counts updated after each batch, distinct counts exact.
 
-    Two streams over the same deliveries, each with its own checkpoint and count table:
-
-    * plain counts of a batch are added up within the batch, so this stream keeps no state;
-    * distinct counts come from a streaming de-duplication of (pair, kind, value) keys,
-      so Spark's state store remembers every key already seen and a batch only emits
-      first sightings.
-
-    Both write a batch's changes alone, whatever the size of the tables.
+    A batch adds its own counts for every combination of pair, item, category and day.  The
+    table so knows every value seen, and the stream itself keeps no state in memory,
+    however many pairs there are.
     """
     log = read_deliveries(spark, source, USER_LOG, files_per_batch)
     rows = log.where(F.col("seller_id").isNotNull()).withColumnRenamed("seller_id", "merchant_id")
     has_item = F.col("item_id").isNotNull()
-    plain_table = CountTable(spark, f"{state_dir}/plain", PAIR_KEYS, PLAIN_COUNTS)
+    table = PairActivityTable(spark, f"{state_dir}/activity")
 
     def add_counts(batch: DataFrame, batch_id: int) -> None:
-        plain_table.add(batch.groupBy(*PAIR_KEYS).agg(
+        table.actions.add(batch.groupBy(*table.actions.keys).agg(
             F.count("item_id").alias("total_logs"),
             *[count_when(has_item & (F.col("action_type") == code)).alias(name) for name, code in ACTION_FEATURES]), int(batch_id))
 
-    run_to_end(rows.writeStream.foreachBatch(add_counts), f"{state_dir}/checkpoint-plain")
-
-    kinds = F.array(*[F.struct(F.lit(name).alias("kind"), F.col(col).cast("bigint").alias("value"))
-                      for name, col in DISTINCT_FEATURES])
-    keys = (rows.select(*PAIR_KEYS, F.inline(kinds))
-                .where(F.col("value").isNotNull())
-                .dropDuplicates([*PAIR_KEYS, "kind", "value"]))
-    names = tuple(n for n, _ in DISTINCT_FEATURES)
-    distinct_table = CountTable(spark, f"{state_dir}/distinct", PAIR_KEYS, names)
-
-    def add_new_keys(batch: DataFrame, batch_id: int) -> None:
-        distinct_table.add(batch.groupBy(*PAIR_KEYS).agg(*[count_when(F.col("kind") == n).alias(n) for n in names]), int(batch_id))
-
-    run_to_end(keys.writeStream.foreachBatch(add_new_keys), f"{state_dir}/checkpoint-distinct")
-    return PairActivityTables(plain_table, distinct_table)
+    run_to_end(rows.writeStream.foreachBatch(add_counts), f"{state_dir}/checkpoint-activity")
+    return table
 
 
 def hot_items_late_drop(spark: SparkSession, source: str, state_dir: str, day: int = SALE_DAY,

@@ -52,6 +52,13 @@ def test_pair_activity_survives_restart(spark, log, scratch):
     _same(jobs.pair_activity(spark, src, state).read(), FE.pair_activity(log))
 
 
+def test_pair_activity_keeps_no_state_in_memory(spark, log, scratch):
+    src = stage_deliveries(log.limit(500), "log_seq", os.path.join(scratch, "source"), 2)
+    jobs.pair_activity(spark, src, os.path.join(scratch, "state"))
+    folders = [name for _, names, _ in os.walk(os.path.join(scratch, "state")) for name in names]
+    assert "offsets" in folders and "state" not in folders  # where Spark keeps a stream's state
+
+
 def _bytes(path):
     return sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(path) for f in files if f.endswith(".parquet"))
 
