@@ -13,6 +13,8 @@ from shoplytics.session import Scratch
 
 #: Items of one user that are paired in one place, on average.
 ITEM_BLOCK = 256
+#: Users who bought more shared items than this do not have all their items paired.
+BUSY_ITEMS = 1000
 
 SEGMENT_MEASURES = ("purchases", "merchants", "purchase_days", "sale_share")
 
@@ -26,28 +28,43 @@ def purchases(log: DataFrame, *needed: str) -> DataFrame:
 
 
 def items_bought_together(log: DataFrame, scratch: Scratch, least_buyers: int = 2) -> DataFrame:
-    """Pairs of items that at least ``least_buyers`` users both bought, with their lift.
+    """Pairs of items that at least ``least_buyers`` (two or more) users both bought, with their lift.
 
-    The items of a user are dealt into blocks of bounded size, and every pair of blocks is a
-    row of its own.  So the many pairs of a very active user are made by many tasks, and
-    counted there before they are shuffled.  Items with too few buyers are left out first.
+    Pairs grow with the square of a user's items, and most pairs of a very busy user are nobody
+    else's.  So a busy user's items are only paired where a still busier one bought them too; for
+    every pair found, the busy users who bought both are then counted from the lists of its two items.
+    What remains of a user is dealt into blocks of bounded size, and every pair of blocks is a row of
+    its own, made by many tasks.  Items with too few buyers are left out first.
     """
+    if least_buyers < 2:
+        raise ValueError("a pair needs at least two buyers")
     bought = scratch.save(purchases(log, "item_id").select("user_id", "item_id").distinct())
     users = bought.select("user_id").distinct().count()
     buyers = scratch.save(bought.groupBy("item_id").agg(F.count("*").alias("buyers")).where(F.col("buyers") >= least_buyers), keep=True)
-    shared = bought.join(buyers, "item_id", "left_semi")
-    sizes = shared.groupBy("user_id").agg(F.ceil(F.count("*") / ITEM_BLOCK).cast("int").alias("blocks")).where("blocks > 1")
-    dealt = (shared.join(sizes, "user_id", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-             .groupBy("user_id", "blocks", F.pmod(F.xxhash64("item_id"), F.col("blocks")).cast("int").alias("block"))
+    shared = scratch.save(bought.join(buyers, "item_id", "left_semi"))
+    busy = scratch.save(shared.groupBy("user_id").agg(F.count("*").alias("items")).where(F.col("items") > BUSY_ITEMS))
+    # per item its busy buyers, the busiest last
+    fans = scratch.save(shared.join(busy, "user_id").groupBy("item_id").agg(F.array_sort(F.collect_list(F.struct("items", "user_id")))["user_id"].alias("fans")))
+    # whoever bought both items of a pair and is not the busiest of those is not the last of either list
+    again = fans.where(F.size("fans") > 1).select(F.explode(F.slice("fans", 1, F.size("fans") - 1)).alias("user_id"), "item_id")
+    paired = scratch.save(shared.join(busy, "user_id", "left_anti").select("user_id", "item_id", F.lit(1).alias("counts"))
+                          .union(again.select("user_id", "item_id", F.lit(0))))
+    sizes = paired.groupBy("user_id").agg(F.ceil(F.count("*") / ITEM_BLOCK).cast("int").alias("blocks")).where("blocks > 1")
+    dealt = (paired.join(sizes, "user_id", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+             .groupBy("user_id", "counts", "blocks", F.pmod(F.xxhash64("item_id"), F.col("blocks")).cast("int").alias("block"))
              .agg(F.collect_list("item_id").alias("items")))
     dealt = scratch.save(dealt)
-    within = dealt.select(F.explode("items").alias("x"), "items").select("x", F.explode("items").alias("y")).where("x < y")
+    within = dealt.select("counts", F.explode("items").alias("x"), "items").select("counts", "x", F.explode("items").alias("y")).where("x < y")
     split = dealt.where("blocks > 1")
-    across = (split.where("block < blocks - 1").select("user_id", "items", F.explode(F.sequence(F.col("block") + 1, F.col("blocks") - 1)).alias("block"))
+    across = (split.where("block < blocks - 1").select("user_id", "counts", "items", F.explode(F.sequence(F.col("block") + 1, F.col("blocks") - 1)).alias("block"))
               .join(split.select("user_id", "block", F.col("items").alias("others")), ["user_id", "block"])
-              .select(F.explode("items").alias("x"), "others").select("x", F.explode("others").alias("y")))
+              .select("counts", F.explode("items").alias("x"), "others").select("counts", "x", F.explode("others").alias("y")))
     pairs = (within.union(across).groupBy(F.least("x", "y").alias("item_a"), F.greatest("x", "y").alias("item_b"))
-             .agg(F.count("*").alias("buyers_both")).where(F.col("buyers_both") >= least_buyers))
+             .agg(F.sum("counts").alias("buyers_both")))
+    for side in "ab":
+        pairs = pairs.join(fans.select(F.col("item_id").alias(f"item_{side}"), F.col("fans").alias(f"fans_{side}")), f"item_{side}", "left")
+    fans_both = F.when(F.col("fans_a").isNotNull() & F.col("fans_b").isNotNull(), F.size(F.array_intersect("fans_a", "fans_b"))).otherwise(0)
+    pairs = pairs.select("item_a", "item_b", (F.col("buyers_both") + fans_both).alias("buyers_both")).where(F.col("buyers_both") >= least_buyers)
     pairs = scratch.save(pairs, keep=True)
     return (pairs.join(buyers.select(F.col("item_id").alias("item_a"), F.col("buyers").alias("buyers_a")), "item_a")
             .join(buyers.select(F.col("item_id").alias("item_b"), F.col("buyers").alias("buyers_b")), "item_b")

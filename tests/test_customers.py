@@ -43,6 +43,32 @@ def test_pairs_of_a_user_with_thousands_of_items(spark):
     assert len(want) > 1000 and got == want
 
 
+class _Lists(Scratch):
+    """Keeps note of the users whose items are listed to be paired."""
+
+    users = frozenset()
+
+    def save(self, df, keep=False):
+        saved = super().save(df, keep)
+        if dict(saved.dtypes).get("items") == "array<bigint>":
+            self.users = {r.user_id for r in saved.select("user_id").distinct().collect()}
+        return saved
+
+
+def test_pairs_of_busy_users(spark, monkeypatch):
+    monkeypatch.setattr(PU, "BUSY_ITEMS", 12)
+    monkeypatch.setattr(PU, "ITEM_BLOCK", 8)
+    rng = random.Random(5)
+    # users 1 to 4 are busy; only 1 and 2 buy the items from 100 on, and 1 is the busiest
+    found = {1: {*range(60), *range(100, 130)}, 2: {*range(0, 60, 3), *range(100, 130)}, 3: set(range(20, 50)), 4: set(range(40, 56))}
+    found |= {u: {rng.randrange(60) for _ in range(6)} for u in range(5, 15)}
+    with _Lists(spark, "test") as scratch:
+        rows = PU.items_bought_together(_log(spark, [(u, i, 9, 511, 2) for u, items in found.items() for i in items]), scratch).collect()
+        assert 1 not in scratch.users and 2 in scratch.users
+    both = Counter(pair for items in found.values() for pair in combinations(sorted(items), 2))
+    assert {(r.item_a, r.item_b): r.buyers_both for r in rows} == {pair: n for pair, n in both.items() if n > 1}
+
+
 def test_cohorts_show_months_without_returns(spark):
     rows = [(1, 3, 9, 511, 2), (1, 3, 9, 530, 2), (1, 3, 9, 1111, 2), (2, 3, 9, 611, 2), (3, 3, 8, 511, 2), (3, 3, 8, 401, 0),
             (4, 3, None, 401, 2), (4, 3, 8, None, 2), (5, 3, 8, 1111, 2), (5, 3, 8, 1111, 2)]
