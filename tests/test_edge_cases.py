@@ -69,6 +69,11 @@ def test_buyer_counts_need_both_fields(log, info):
     assert by_age == {2: 1, 3: 1, 4: 1, 7: 1}
 
 
+def test_pair_activity_does_not_repeat_rows_for_distinct_counts(log):
+    plan = FE.pair_activity(log)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Expand" not in plan
+
+
 def test_pair_activity_counts(log):
     rows = {(r.user_id, r.merchant_id): tuple(r)[2:] for r in FE.pair_activity(log).collect()}
     assert rows[(1, 100)] == (4, 1, 1, 1, 1, 0, 1, 1)
