@@ -63,6 +63,18 @@ def split_by_label(df: DataFrame, label: str = "label", minority: int = 1):
     return df.where(F.col(label) == minority), df.where(F.col(label) != minority)
 
 
+#: Rows of a large table that one task sums up at a time.
+TASK_ROWS = 500_000
+
+
+def dealt_by(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` with equal ``keys`` in one partition, in partitions of about ``TASK_ROWS`` rows.
+
+    Larger tables get more partitions, so summing up by ``keys`` takes no more memory in a task.
+    """
+    return df.repartition(max(1, -(-df.count() // TASK_ROWS)), *keys)
+
+
 def dedup_by_key(df: DataFrame, key: str = "log_seq") -> DataFrame:
     """One row per ``key`` value; rows sharing a key are assumed identical copies."""
     return df.dropDuplicates([key])

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplytics.operators.cleaning import dealt_by
 from shoplytics.operators.models import canonical_layout
 from shoplytics.schemas import PURCHASE, SALE_DAY
 from shoplytics.session import Scratch
@@ -133,18 +134,22 @@ def segment_buyers(measures: DataFrame, scratch: Scratch, k: int = 5, seed: int
 def merchant_sales(log: DataFrame) -> DataFrame:
     """Visitors, buyers and purchases per merchant and month, with totals over either and both.
 
-    Rows are first summed up per user, so a busy merchant's log is not repeated for each total.
+    All rows of a user are in one partition, so users are told apart there for every total, and
+    only sums are shuffled again.
     """
     month = F.floor(F.col("time_stamp") / 100).cast("int")
-    users = (log.where(F.col("seller_id").isNotNull() & F.col("time_stamp").isNotNull())
-             .groupBy(F.col("seller_id").alias("merchant_id"), month.alias("month"), "user_id")
-             .agg(F.count(F.when(F.col("action_type") == PURCHASE, 1)).alias("bought")))
-    merchant, month = F.col("merchant_id"), F.col("month")
-    sums = users.groupingSets([[merchant, month], [merchant], [month], []], merchant, month).agg(
-        F.grouping_id().alias("level"), F.count_distinct("user_id").alias("visitors"),
-        F.count_distinct(F.when(F.col("bought") > 0, F.col("user_id"))).alias("buyers"), F.sum("bought").alias("purchases"))
-    level = F.element_at(F.array(*map(F.lit, ("merchant_month", "merchant", "month", "total"))), (F.col("level") + 1).cast("int"))
-    return sums.select(level.alias("level"), "merchant_id", "month", "visitors", "buyers", "purchases", (F.col("buyers") / F.col("visitors")).alias("conversion"))
+    rows = log.where(F.col("seller_id").isNotNull() & F.col("time_stamp").isNotNull()).select(
+        "user_id", F.col("seller_id").alias("merchant_id"), month.alias("month"), "action_type")
+    users = dealt_by(rows, "user_id").groupBy("user_id", "merchant_id", "month").agg(F.count(F.when(F.col("action_type") == PURCHASE, 1)).alias("bought"))
+
+    def level(name: str, *keys: str) -> DataFrame:
+        sums = (users.groupBy("user_id", *keys).agg(F.sum("bought").alias("bought")).groupBy(F.lit(name).alias("level"), *keys)
+                .agg(F.count("user_id").alias("visitors"), F.count(F.when(F.col("bought") > 0, F.col("user_id"))).alias("buyers"), F.sum("bought").alias("purchases")))
+        ids = [F.col(c) if c in keys else F.lit(None).cast(t).alias(c) for c, t in (("merchant_id", "bigint"), ("month", "int"))]
+        return sums.select("level", *ids, "visitors", "buyers", "purchases", (F.col("buyers") / F.col("visitors")).alias("conversion"))
+
+    return (level("merchant_month", "merchant_id", "month").union(level("merchant", "merchant_id"))
+            .union(level("month", "month")).union(level("total")))
 
 
 def unfinished_purchases(log: DataFrame) -> DataFrame:

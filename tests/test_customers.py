@@ -5,12 +5,14 @@ The rows are made up for the tests, apart from those of the shared tables.
 
 import os
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
 
+from shoplytics.operators import cleaning
 from shoplytics.operators import purchases as PU
 from shoplytics.operators.recommend import factorise, recommend, top_merchants
 from shoplytics.plans import customers
@@ -156,3 +158,14 @@ def test_saved_model_scores_a_second_delivery(spark, small_dir, scratch, monkeyp
     second = score_new_buyers(spark, folder, model, out).collect()
     assert [tuple(r)[:-1] for r in second] == [(888, 77, -1, -1, 2, 1, 2, 2, 0, 0, 2, 0)]
     assert spark.read.csv(out, header=True).columns == ["user_id", "merchant_id", *FEATURES, "prob"]
+
+
+def test_totals_of_merchants_are_dealt_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "TASK_ROWS", 10)
+    rows = [(u, 3, u % 4 or None, day, u % 3) for u in range(100) for day in (511, 530, 611)]
+    sales = PU.merchant_sales(_log(spark, rows))
+    assert {(r.level, r.merchant_id, r.month): (r.visitors, r.buyers, r.purchases) for r in sales.where("coalesce(merchant_id, 1) = 1").collect()} == {
+        ("merchant_month", 1, 5): (25, 8, 16), ("merchant_month", 1, 6): (25, 8, 8), ("merchant", 1, None): (25, 8, 24),
+        ("month", None, 5): (75, 25, 50), ("month", None, 6): (75, 25, 25), ("total", None, None): (75, 25, 75)}
+    plan = sales._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(user_id#\d+L, 23\)", plan)  # 225 rows with a merchant
