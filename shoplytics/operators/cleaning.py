@@ -77,7 +77,7 @@ def dealt_by(df: DataFrame, *keys: str) -> DataFrame:
 
 def dedup_by_key(df: DataFrame, key: str = "log_seq") -> DataFrame:
     """One row per ``key`` value; rows sharing a key are assumed identical copies."""
-    return df.dropDuplicates([key])
+    return dealt_by(df, key).dropDuplicates([key])
 
 
 def valid_integers(df: DataFrame, col: str, type_: str = "int") -> DataFrame:

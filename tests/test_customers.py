@@ -169,3 +169,9 @@ def test_totals_of_merchants_are_dealt_by_rows(spark, monkeypatch):
         ("month", None, 5): (75, 25, 50), ("month", None, 6): (75, 25, 25), ("total", None, None): (75, 25, 75)}
     plan = sales._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(user_id#\d+L, 23\)", plan)  # 225 rows with a merchant
+
+
+def test_replays_are_dealt_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "TASK_ROWS", 10)
+    clean = cleaning.dedup_by_key(spark.range(120).selectExpr("id % 60 AS log_seq", "id % 60 AS user_id"))
+    assert clean.count() == 60 and clean.rdd.getNumPartitions() == 12
