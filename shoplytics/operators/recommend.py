@@ -44,7 +44,8 @@ def _best(k: int):
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for place in range(batch.num_rows):  # a pair of blocks is large, and a batch may hold thousands
+                row = batch.slice(place, 1).to_pylist()[0]
                 users, merchants = row["users"], row["merchants"]
                 ids = np.array([m["seller_id"] for m in merchants])
                 order = np.argsort(ids)
@@ -59,9 +60,9 @@ def _best(k: int):
                 # ties go to the smaller merchant id, which comes first
                 top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
                 found = np.take_along_axis(scores, top, axis=1)
-                u, place = np.nonzero(found > -np.inf)
-                yield pa.RecordBatch.from_arrays([pa.array(np.array([u["user_id"] for u in users])[u]), pa.array(ids[top[u, place]]),
-                                                  pa.array(found[u, place])], names=["user_id", "merchant_id", "score"])
+                u, nth = np.nonzero(found > -np.inf)
+                yield pa.RecordBatch.from_arrays([pa.array(np.array([u["user_id"] for u in users])[u]), pa.array(ids[top[u, nth]]),
+                                                  pa.array(found[u, nth])], names=["user_id", "merchant_id", "score"])
 
     return best
 

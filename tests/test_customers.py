@@ -6,15 +6,17 @@ The rows are made up for the tests, apart from those of the shared tables.
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shoplytics.operators import cleaning
 from shoplytics.operators import purchases as PU
-from shoplytics.operators.recommend import factorise, recommend, top_merchants
+from shoplytics.operators.recommend import _best, factorise, recommend, top_merchants
 from shoplytics.plans import customers
 from shoplytics.plans.models import score_new_buyers, train_new_buyer_model
 from shoplytics.schemas import FEATURES, LOG_HEADER, TABLES
@@ -175,3 +177,17 @@ def test_replays_are_dealt_by_rows(spark, monkeypatch):
     monkeypatch.setattr(cleaning, "TASK_ROWS", 10)
     clean = cleaning.dedup_by_key(spark.range(120).selectExpr("id % 60 AS log_seq", "id % 60 AS user_id"))
     assert clean.count() == 60 and clean.rdd.getNumPartitions() == 12
+
+
+def test_best_merchants_take_one_pair_of_blocks_at_a_time():
+    merchants = [{"seller_id": i, "factor": [i / 2000, 1.0]} for i in range(2000)]
+    row = {"users": [{"user_id": 1, "factor": [1.0, 0.0], "bought": [1999]}], "merchants": merchants}
+    peaks = []
+    for rows in (2, 40):
+        batch = pa.RecordBatch.from_pylist([row] * rows)
+        tracemalloc.start()
+        for found in _best(2)([batch]):
+            assert found.column("merchant_id").to_pylist() == [1998, 1997]
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]
