@@ -67,5 +67,5 @@ def in_file_order(rows: DataFrame, scratch: Scratch) -> DataFrame:
     over_files, in_file = Window.orderBy("__path", "__start"), Window.partitionBy("__path").orderBy("__start")
     shifts = splits.select("__path", "__start", *[(F.sum("__n").over(w) - F.col("__n") - F.col("__first") + 1).alias(name)
                                                   for w, name in ((over_files, "__before"), (in_file, "__in_file"))])
-    return (placed.join(shifts, ["__path", "__start"])
+    return (placed.join(F.broadcast(shifts), ["__path", "__start"])  # so the rows are not shuffled
             .select(*rows.columns, "file_name", (F.col("__place") + F.col("__in_file")).alias("file_row"), (F.col("__place") + F.col("__before")).alias("row")))

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplytics.plans.imports import CSV_TABLES, import_csv_files, import_log_files
+from shoplytics.session import Scratch
+from shoplytics.sources.text import in_file_order, read_csv
 from shoplytics.plans.lines import parse_log_lines
 from shoplytics.plans.rankings import hot_items, hot_items_dedup, young_merchants
 from shoplytics.schemas import LOG_HEADER, TABLES
@@ -83,3 +85,15 @@ def test_log_files_become_lines(spark, scratch, small_splits):
     want = [(name, k, line) for name, lines in files.items() for k, line in enumerate(lines, 1)]
     assert [tuple(r) for r in got] == [(i, *row) for i, row in enumerate(want, 1)]
     assert parse_log_lines(spark, out).count() == 41
+
+
+def test_rows_are_numbered_without_a_shuffle(spark, scratch):
+    spark.range(30).repartition(3).write.csv(f"{scratch}/ids.csv")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for large files
+    try:
+        with Scratch(spark, "test") as tables:
+            rows = in_file_order(read_csv(spark, f"{scratch}/ids.csv", header=False), tables)
+            assert sorted(r.row for r in rows.collect()) == list(range(1, 31))
+            assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
