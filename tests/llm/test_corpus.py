@@ -4,6 +4,7 @@ All texts are made up for the tests.
 """
 
 import collections
+import functools
 import math
 import os
 import random
@@ -315,3 +316,51 @@ def test_likelihoods_are_the_same_when_unseen_texts_are_named(spark):
     assert plain.keys() == named.keys()
     for k, row in plain.items():
         assert named[k][1:4] == row[1:4] and abs(named[k].base_score - row.base_score) < 1e-6 and abs(named[k].score - row.score) < 1e-6
+
+
+def _tree_score(words, texts):
+    """The suffix tree's log10 likelihood of ``words``, straight from the counts of ``texts``."""
+    texts = [["<start>", *t, "<end>"] for t in texts]
+    counts = collections.defaultdict(collections.Counter)
+    for t in texts:
+        for i in range(1, len(t)):
+            for depth in range(min(i, suffix_tree.DEPTH) + 1):
+                counts[tuple(t[i - depth:i])][t[i]] += 1
+    root, strength = counts[()], suffix_tree.STRENGTH
+
+    def own(n):
+        return n - suffix_tree.DISCOUNT if n >= 2 else 0
+
+    def gain(context):
+        seen, met = counts[context], counts[context].total()
+        given = met - sum(map(own, seen.values())) + strength
+        return sum(n * math.log(own(n - 1) / (met - 1 + strength) / chance(context[1:], w) + (given - 1 + own(n) - own(n - 1)) / (met - 1 + strength))
+                   for w, n in seen.items()) / met
+
+    @functools.cache
+    def retained(context):
+        return counts[context].total() >= suffix_tree.LEAST_COUNT and gain(context) >= suffix_tree.LEAST_DIVERGENCE
+
+    @functools.cache
+    def chance(context, word):
+        if not context:
+            return (root[word] + 1) / (root.total() + len(root) + 1)
+        shorter = chance(context[1:], word)
+        if context not in counts or not retained(context):
+            return shorter
+        met = counts[context].total()
+        return (own(counts[context][word]) + (met - sum(map(own, counts[context].values())) + strength) * shorter) / (met + strength)
+
+    line = ["<start>", *words, "<end>"]
+    return sum(math.log10(chance(tuple(line[max(0, i - suffix_tree.DEPTH):i]), line[i])) for i in range(1, len(line)))
+
+
+def test_contexts_reach_back_over_several_words(spark):
+    rng = np.random.default_rng(5)
+    # made-up sentences: the third word depends on the first, not on the second
+    texts = [[f"a{k}", f"b{rng.integers(3)}", f"c{k}", *(f"d{j}" for j in rng.integers(40, size=rng.integers(6)))] for k in rng.integers(8, size=900)]
+    asked = [*texts[:20], [], ["a1", "b1", "c1"], ["a1", "b1", "c2"], ["new", "b1", "c2", "d1"]]
+    training, docs = (spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(rows)], "doc_id long, text string") for rows in (texts, asked))
+    got = {r.doc_id: r.score for r in suffix_tree.text_likelihoods(docs, training).collect()}
+    assert got == pytest.approx({k: _tree_score(t, texts) for k, t in enumerate(asked)})
+    assert got[21] > got[22] + 1
