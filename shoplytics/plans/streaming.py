@@ -17,6 +17,8 @@ from shoplytics.streaming import jobs
 from shoplytics.streaming.common import deliver_in_order
 
 DELIVERIES = 6
+#: Parsing is most of the work on raw lines, and each file of a delivery is parsed by one task.
+LINES_PER_FILE = 250_000
 
 
 def _even(deliveries: int) -> tuple[float, ...]:
@@ -28,10 +30,10 @@ def _catching_up(deliveries: int) -> tuple[float, ...]:
     return tuple(1 - 0.5 ** k for k in range(1, deliveries))
 
 
-def _staged(spark, data_dir, table, order_by, shares):
+def _staged(spark, data_dir, table, order_by, shares, file_rows=2_000_000):
     """Folder of the deliveries, folder for the job's state, and files per delivery."""
     root = work_dir(spark, f"stream-{table}")
-    files = deliver_in_order(read_table(spark, data_dir, table), order_by, f"{root}/source", shares)
+    files = deliver_in_order(read_table(spark, data_dir, table), order_by, f"{root}/source", shares, file_rows)
     return f"{root}/source", f"{root}/state", files
 
 
@@ -83,6 +85,6 @@ def streaming_hot_items_late_drop(spark: SparkSession, data_dir: str, allowed_la
 
 def streaming_log_ingest(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Rows appended to the action log by the streaming ingest of raw deliveries."""
-    src, state, files = _staged(spark, data_dir, "log_lines", "line_seq", _even(deliveries))
+    src, state, files = _staged(spark, data_dir, "log_lines", "line_seq", _even(deliveries), LINES_PER_FILE)
     appended, _ = jobs.log_ingest(spark, src, state, files_per_batch=files)
     return spark.read.parquet(appended).select(*USER_LOG_COLUMNS)

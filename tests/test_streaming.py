@@ -9,6 +9,7 @@ from shoplytics.operators import features as FE
 from shoplytics.operators import lines as LN
 from shoplytics.operators import rankings as RK
 from shoplytics.operators import demographics as D
+from shoplytics.plans import streaming
 from shoplytics.schemas import USER_LOG
 from shoplytics.plans.streaming import streaming_hot_items, streaming_hot_items_late_drop
 from shoplytics.sources.sinks import CountTable
@@ -160,3 +161,18 @@ def test_late_drop_leaves_out_exactly_the_late_rows(spark, log, data_dir):
     got = streaming_hot_items_late_drop(spark, data_dir)
     _same(got, RK.hot_items(counted))
     assert got.collect() != streaming_hot_items(spark, data_dir).collect()
+
+
+def test_a_delivery_of_raw_lines_is_parsed_by_several_tasks(spark, data_dir, monkeypatch):
+    files, ingest = [], streaming.jobs.log_ingest
+
+    def watched(*args, files_per_batch):
+        files.append(files_per_batch)
+        return ingest(*args, files_per_batch=files_per_batch)
+
+    monkeypatch.setattr(streaming.jobs, "log_ingest", watched)
+    monkeypatch.setattr(streaming, "LINES_PER_FILE", 400)
+    lines = read_table(spark, data_dir, "log_lines")
+    got = streaming.streaming_log_ingest(spark, data_dir, deliveries=2)
+    assert files == [round(lines.count() / 2 / 400)] and files[0] > 1
+    assert sorted(r.log_seq for r in got.collect()) == sorted(r.log_seq for r in LN.parse_log_lines(lines).collect())
