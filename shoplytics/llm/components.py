@@ -25,12 +25,13 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
             break
         both = current.union(current.select("b", "a"))
         nearest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        upward = both.where("b > a").join(nearest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        upward = upward.distinct()
+        # saved, since it is read twice
+        upward = scratch.save(both.where("b > a").join(nearest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")))
         lowest = upward.groupBy("a").agg(F.min("b").alias("m"))
         downward = upward.join(lowest, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         following = scratch.save(downward.union(lowest.select("a", "m")).distinct())
         new_state = _state(following)
+        scratch.drop(upward)
         scratch.drop(current)
         current = following
         if new_state == state:

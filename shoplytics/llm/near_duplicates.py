@@ -220,41 +220,55 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thresho
                 break
             sets = scratch.save(_shingle_sets(near.select(F.col("a").alias("id")).union(near.select("b")), docs, shingle_words))
             found = scratch.save(_confirmed(near, sets, percent))
+            scratch.drop(near)
+            scratch.drop(sets)
             joined = found.count()
             if joined == 0:
                 break
             links = found if links is None else links.union(found)
-            groups = scratch.save(connected_components(links, scratch))
+            before, groups = groups, _components(links, scratch)
+            if before is not None:
+                scratch.drop(before)
             if joined * 1000 < described.count():
                 break
 
-        grouped = members if groups is None else _regrouped(members, groups)
-        pairs = None
+        wider, pairs = members, None
         for depth in range(1, MAX_DEPTH + 1):
-            grouped = scratch.save(_with_largest_group(grouped))
+            grouped = scratch.save(_with_largest_group(wider if depth > 1 or groups is None else _regrouped(wider, groups)))
+            scratch.drop(wider)
             last = depth == MAX_DEPTH
             near = grouped if last else grouped.where(F.col("others") <= FEW_OTHERS)
             # each pair of different groups has a member outside the largest one
             found = (near.alias("x").join(near.where("g != largest").alias("y"), (F.col("x.node") == F.col("y.node")) & (F.col("x.g") != F.col("y.g"))
                                           & ((F.col("x.g") == F.col("x.largest")) | (F.col("x.id") < F.col("y.id"))) & _may_link("x", "y", percent))
                      .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")))
+            found = scratch.save(found.distinct())
             pairs = found if pairs is None else pairs.union(found)
             large = grouped.where(F.col("others") > FEW_OTHERS)
             if last or large.isEmpty():
                 break
-            grouped = scratch.save(large.join(described.select("id", "paths"), "id")
-                                   .select("id", *SKETCH, "g", F.explode(_children(F.col("node"), threshold)).alias("node")))
+            wider = scratch.save(large.join(described.select("id", "paths"), "id")
+                                 .select("id", *SKETCH, "g", F.explode(_children(F.col("node"), threshold)).alias("node")))
+            scratch.drop(grouped)
+        scratch.drop(grouped)
+        scratch.drop(described)
         pairs = scratch.save(pairs.distinct())
         sets = scratch.save(_shingle_sets(pairs.select(F.col("a").alias("id")).union(pairs.select("b")), docs, shingle_words))
         found = _confirmed(pairs, sets, percent)
         links = found if links is None else links.union(found)
-        components = scratch.save(connected_components(links, scratch), keep=True)
+        components = _components(links, scratch, keep=True)
     classes = classes.join(components, "id", "left").select("p0", "p1", F.coalesce("component", "id").alias("component_id"))
     return (profiles.select("doc_id", "n_shingles", "p0", "p1").join(classes, ["p0", "p1"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())))
 
 
+def _components(links: DataFrame, scratch: Scratch, keep: bool = False) -> DataFrame:
+    """The connected components, saved; the tables of the rounds that found them are removed."""
+    with Scratch(links.sparkSession, "components") as rounds:
+        return scratch.save(connected_components(links, rounds), keep)
+
+
 def _regrouped(members: DataFrame, groups: DataFrame) -> DataFrame:
     """``members`` with ``g`` set to the component that links found so far put them in."""
     return members.drop("g").join(groups, "id", "left").withColumn("g", F.coalesce("component", "id")).drop("component")

@@ -21,6 +21,7 @@ from shoplytics.llm import (contamination, lengths, link_graph, near_duplicates,
                             toxicity, vectors, words)
 from shoplytics.llm.classifiers import filter_texts, held_out, score_texts
 from shoplytics.llm.tokenizer import TextEncoder, vocabulary_path
+from shoplytics.session import Scratch
 
 DOCS = "doc_id long, text string, label string, id int, n int"  # the last three clash with names used inside
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "pu") for b in ("ra", "so", "ti", "vé", "zu")]
@@ -307,6 +308,28 @@ def test_family_around_the_threshold_with_a_shared_passage(spark):
     assert got == dict(enumerate(component))
 
 
+def test_near_duplicates_drop_tables_no_longer_read(docs, monkeypatch):
+    """However many rounds it takes, few intermediate tables exist at once."""
+    alive, most, save, remove = set(), [], Scratch.save, Scratch._remove
+
+    def saved(self, df, keep=False):
+        table = save(self, df, keep)
+        if not keep:
+            alive.add(self._made[id(table)])
+            most.append(len(alive))
+        return table
+
+    def removed(self, path):
+        alive.discard(path)
+        remove(self, path)
+
+    monkeypatch.setattr(Scratch, "save", saved)
+    monkeypatch.setattr(Scratch, "_remove", removed)
+    near_duplicates.near_duplicates(docs)
+    assert max(most) <= 12
+    assert not alive
+
+
 def test_likelihoods_are_the_same_when_unseen_texts_are_named(spark):
     texts = [(k, " ".join(f"w{k * j % 13}" for j in range(k % 30))) for k in range(90)] + [(90, None), (None, "w1 w2 new")]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
